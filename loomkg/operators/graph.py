@@ -247,25 +247,27 @@ def modularity_gains(edges: DataFrame) -> DataFrame:
     return g.withColumn("best", F.col("delta_q") == F.lit(best))
 
 
-def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 1000, max_merges: int | None = None) -> DataFrame:
-    """Agglomerative modularity clustering by rounds of disjoint best merges.
-
-    Every cluster proposes its best adjacent partner (largest gain, ties to
-    the smallest id); mutually best pairs are disjoint and merge together in
-    one round. The globally best pair is always mutual, so each round makes
-    the greedy merge and possibly more; as modularity is a sum over clusters,
-    disjoint merges add their gains. Stops when no adjacent pair has a
-    positive gain. ``node_ids`` maps node -> id (BIGINT); cluster labels are
-    node ids. Returns ``node, cluster``.
+def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 200, max_merges: int | None = None) -> DataFrame:
+    """Agglomerative modularity clustering in rounds of gain-checked group merges.
+
+    Each round every cluster points to its best adjacent partner (largest
+    positive gain, ties to the smallest id). A mutually best pair names its
+    smaller cluster the root; every cluster pointing at a root joins it. As
+    modularity is a sum over clusters, the exact gain of such a group is
+    (internal edges between its members - (D_S^2 - sum D_i^2) / 4m) / m; a
+    group with a non-positive gain only takes its single best member. The
+    globally best pair is always mutual, so each round makes at least the
+    greedy merge; modularity strictly rises, every cluster stays connected,
+    and the loop ends when no adjacent pair has a positive gain.
+    ``node_ids`` maps node -> id (BIGINT); labels are node ids.
     """
     m = float(edges.count())
     ids = node_ids.select("node", "id")
-    e = (
+    e = cut_lineage(
         edges.join(ids.select(F.col("node").alias("a"), F.col("id").alias("ia")), "a")
         .join(ids.select(F.col("node").alias("b"), F.col("id").alias("ib")), "b")
         .select("ia", "ib")
     )
-    e = cut_lineage(e)
     deg = both_directions(e.select(F.col("ia").alias("a"), F.col("ib").alias("b"))).groupBy(
         F.col("u").alias("id")
     ).agg(F.count(F.lit(1)).alias("d"))
@@ -281,37 +283,56 @@ def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 1
             .groupBy("ci", "cj")
             .agg(F.count(F.lit(1)).alias("eij"))
         )
-        gains = (
+        ce = cut_lineage(
             ce.join(cd.select(F.col("c").alias("ci"), F.col("D").alias("Di")), "ci")
             .join(cd.select(F.col("c").alias("cj"), F.col("D").alias("Dj")), "cj")
-            .select("ci", "cj", ((F.col("eij") - F.col("Di") * F.col("Dj") / (2.0 * m)) / m).alias("g"))
-            .filter(F.col("g") > 0)
+            .withColumn("g", (F.col("eij") - F.col("Di") * F.col("Dj") / (2.0 * m)) / m)
         )
-        gains = cut_lineage(gains)
-        both = gains.select(F.col("ci").alias("c"), F.col("cj").alias("o"), "g").unionByName(
-            gains.select(F.col("cj").alias("c"), F.col("ci").alias("o"), "g")
+        pos = ce.filter(F.col("g") > 0)
+        both = pos.select(F.col("ci").alias("c"), F.col("cj").alias("o"), "g").unionByName(
+            pos.select(F.col("cj").alias("c"), F.col("ci").alias("o"), "g")
         )
-        # best partner: largest gain, ties to the smallest pair
         choice = both.groupBy("c").agg(
-            F.max_by("o", F.struct(F.col("g"), -F.least("c", "o"), -F.greatest("c", "o"))).alias("o")
+            F.max_by(F.struct("o", "g"), F.struct(F.col("g"), -F.least("c", "o"), -F.greatest("c", "o"))).alias("b")
+        ).select("c", F.col("b.o").alias("o"), F.col("b.g").alias("g"))
+        roots = (
+            choice.alias("x")
+            .join(choice.alias("y"), (F.col("x.o") == F.col("y.c")) & (F.col("y.o") == F.col("x.c")))
+            .filter(F.col("x.c") < F.col("x.o"))
+            .select(F.col("x.c").alias("root"))
+        )
+        joiners = choice.join(roots.withColumnRenamed("root", "o"), "o", "left_semi").select(
+            "c", F.col("o").alias("gid"), "g"
+        )
+        if joiners.limit(1).count() == 0:
+            break
+        grp = joiners.select("c", "gid").unionByName(roots.select(F.col("root").alias("c"), F.col("root").alias("gid")))
+        internal = (
+            ce.join(grp.select(F.col("c").alias("ci"), F.col("gid").alias("gi")), "ci")
+            .join(grp.select(F.col("c").alias("cj"), F.col("gid").alias("gj")), "cj")
+            .filter(F.col("gi") == F.col("gj"))
+            .groupBy(F.col("gi").alias("gid"))
+            .agg(F.sum("eij").alias("ein"))
+        )
+        dstat = grp.join(cd, "c").groupBy("gid").agg(
+            F.sum("D").alias("sd"), F.sum(F.col("D") * F.col("D")).alias("sd2")
         )
-        mutual = choice.alias("x").join(
-            choice.alias("y"), (F.col("x.o") == F.col("y.c")) & (F.col("y.o") == F.col("x.c"))
-        ).filter(F.col("x.c") < F.col("x.o")).select(F.col("x.c").alias("keep"), F.col("x.o").alias("gone"))
+        ggain = dstat.join(internal, "gid", "left").fillna(0, subset=["ein"]).select(
+            "gid", ((F.col("ein") - (F.col("sd") * F.col("sd") - F.col("sd2")) / (4.0 * m)) / m).alias("gg")
+        )
+        ranked = joiners.join(ggain, "gid").withColumn(
+            "_r", F.row_number().over(Window.partitionBy("gid").orderBy(F.col("g").desc(), F.col("c")))
+        )
+        moves = ranked.filter((F.col("gg") > 0) | (F.col("_r") == 1)).select("c", "gid")
         if max_merges is not None:
             room = max_merges - merges
             if room <= 0:
                 break
-            mutual = mutual.orderBy("keep").limit(room)
-        mutual = cut_lineage(mutual)
-        n = mutual.count()
-        if n == 0:
-            break
-        merges += n
+            moves = moves.orderBy("gid", "c").limit(room)
+        if max_merges is not None:
+            merges += moves.count()
         member = cut_lineage(
-            member.join(mutual.select(F.col("gone").alias("c"), "keep"), "c", "left").select(
-                "id", F.coalesce("keep", "c").alias("c"), "d"
-            )
+            member.join(moves, "c", "left").select("id", F.coalesce("gid", "c").alias("c"), "d")
         )
     return member.join(ids, "id").select("node", F.col("c").cast("bigint").alias("cluster"))
 

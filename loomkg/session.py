@@ -39,11 +39,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/loomkg/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as a table under the shared checkpoint folder and read it back.
 
     Used by iterative operators so the plan of round *n* does not carry all
-    earlier rounds, and so a lost executor recomputes from the last cut.
+    earlier rounds (a checkpointed RDD still keeps its original plan for
+    statistics, which grows with every round), and so a lost executor only
+    recomputes from the last written table.
     """
-    _checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
