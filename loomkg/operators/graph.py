@@ -39,12 +39,19 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def follows_nodes(triples: DataFrame, predicate: str = FOLLOWS) -> DataFrame:
+    """Every node named as subject or object of ``predicate`` (self-loops included)."""
+    f = triples.filter(F.col("p") == predicate)
+    return f.select(F.col("s").alias("node")).union(f.select(F.col("o").alias("node"))).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Min-label propagation over the adjacency, each round followed by a
     pointer-jumping step (label of the label), which shortens long chains
     to a logarithmic number of rounds. Returns ``node, component, size``.
+    ``nodes`` optionally adds nodes without edges (their own component).
     """
     adj = cut_lineage(both_directions(edges))
     labels = adj.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_m")).select(
@@ -70,6 +77,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
+    if nodes is not None:
+        alone = nodes.select("node").join(labels, "node", "left_anti")
+        labels = labels.unionByName(alone.select("node", F.col("node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), F.col("size").cast("bigint"))
 
