@@ -48,7 +48,7 @@ def _norm(v):
             return None
         if math.isinf(v):
             return v
-        return int(v) if v.is_integer() else round(v, 6)
+        return int(v) if v.is_integer() else float(f"{v:.9g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
