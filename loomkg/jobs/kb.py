@@ -169,6 +169,41 @@ def class_property_outliers(spark: SparkSession, base: str, min_sample: int = 10
     )
 
 
+def numeric_anomalies_exact(spark: SparkSession, base: str, threshold: float = 0.6, min_members: int = 10) -> DataFrame:
+    """Numeric outliers among cohorts of subjects with similar type profiles,
+    written as a table and returned from it."""
+    from loomkg.operators import anomalies as AN
+
+    found = AN.exact_cohort_outliers(_kb(spark, base), threshold, min_members)
+    out = work_path(spark, "numeric_anomalies")
+    write_table(found, out)
+    return spark.read.parquet(out)
+
+
+def numeric_anomalies_minhash(spark: SparkSession, base: str, max_distance: float = 0.45, min_members: int = 10) -> DataFrame:
+    """Numeric outliers among cohorts found by hashed profile features and a
+    MinHash similarity join."""
+    from loomkg.operators import anomalies as AN
+
+    found = AN.minhash_cohort_outliers(_kb(spark, base), "hashing", max_distance, min_members)
+    out = work_path(spark, "numeric_anomalies_minhash")
+    write_table(found, out)
+    return spark.read.parquet(out)
+
+
+def numeric_anomalies_maximal_cohorts(
+    spark: SparkSession, base: str, max_distance: float = 0.45, min_members: int = 10
+) -> DataFrame:
+    """Numeric outliers among maximal cohorts found by count-vectorised
+    profiles and a MinHash similarity join."""
+    from loomkg.operators import anomalies as AN
+
+    found = AN.minhash_cohort_outliers(_kb(spark, base), "count", max_distance, min_members, maximal=True)
+    out = work_path(spark, "numeric_anomalies_maximal")
+    write_table(found, out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the input tables.
 
@@ -312,3 +347,29 @@ SELECT samp.t, s, samp.p, o, value, q1, q3 FROM samp JOIN q USING (t, p)
 WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
 """
 )
+
+NUMERIC_ANOMALIES_EXACT_SQL = f"""
+WITH cand AS ({NUMERIC_LITERAL_CANDIDATES_SQL}),
+prof AS ({SUBJECT_TYPE_PROFILES_SQL}),
+u AS (SELECT * FROM prof WHERE s IN (SELECT s FROM cand)),
+sim AS (SELECT a.s AS i, b.s AS j FROM u a JOIN u b
+        ON (len(a.hypernyms) > 0 AND a.hypernyms = b.hypernyms)
+        OR len(list_intersect(a.profile, b.profile)) / len(list_distinct(list_concat(a.profile, b.profile))) > 0.6),
+coh AS (SELECT i, list_sort(list(j)) AS members FROM sim GROUP BY i),
+dc AS (SELECT DISTINCT members FROM coh WHERE len(members) >= 10),
+mem AS (SELECT members AS cohort, unnest(members) AS s FROM dc),
+samp AS (SELECT cohort, c.s, c.p, c.o, c.value FROM mem JOIN cand c USING (s)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cohort, p ORDER BY value) AS r,
+                  count(*) OVER (PARTITION BY cohort, p) AS n FROM samp),
+pos AS (SELECT DISTINCT cohort, p, n, 0.25 * (n + 1) AS p1, 0.75 * (n + 1) AS p3 FROM ranked),
+q AS (
+  SELECT pos.cohort, pos.p,
+    CASE WHEN p1 < 1 THEN max(value) FILTER (WHERE r = 1) WHEN p1 >= pos.n THEN max(value) FILTER (WHERE r = pos.n)
+         ELSE max(value) FILTER (WHERE r = floor(p1)) + (p1 - floor(p1)) * (max(value) FILTER (WHERE r = floor(p1) + 1) - max(value) FILTER (WHERE r = floor(p1))) END AS q1,
+    CASE WHEN p3 < 1 THEN max(value) FILTER (WHERE r = 1) WHEN p3 >= pos.n THEN max(value) FILTER (WHERE r = pos.n)
+         ELSE max(value) FILTER (WHERE r = floor(p3)) + (p3 - floor(p3)) * (max(value) FILTER (WHERE r = floor(p3) + 1) - max(value) FILTER (WHERE r = floor(p3))) END AS q3
+  FROM pos JOIN ranked USING (cohort, p) GROUP BY pos.cohort, pos.p, pos.n, p1, p3)
+SELECT s, samp.p, o, value, count(*) AS cohorts FROM samp JOIN q USING (cohort, p)
+WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
+GROUP BY s, samp.p, o, value
+"""
