@@ -187,3 +187,63 @@ SELECT r.rev_id, r.contributor_id IS NOT NULL AS registered,
        coalesce(contains(m.revision_tags, 'mobile edit'), false) AS mobile
 FROM r LEFT JOIN revision_meta m ON r.rev_id = m.rev_id LEFT JOIN u ON r.contributor_id = u.contributor_id
 """
+
+
+def _vandalism_inputs(spark: SparkSession, base: str):
+    from loomkg.operators import vandalism as VD
+
+    meta = read_table(spark, base, "revision_meta")
+    truth = read_table(spark, base, "revision_truth")
+    return VD.feature_table(read_table(spark, base, "revisions"), meta, truth), truth
+
+
+def vandalism_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The feature table of every distinct revision, written as a table."""
+    features, _ = _vandalism_inputs(spark, base)
+    out = work_path(spark, "vandalism_features")
+    write_table(features, out)
+    return spark.read.parquet(out)
+
+
+def _split(spark: SparkSession, base: str):
+    from pyspark.sql import functions as F
+
+    from loomkg.operators import vandalism as VD
+
+    features, truth = _vandalism_inputs(spark, base)
+    out = work_path(spark, "vandalism_labelled")
+    write_table(VD.labelled(features, truth), out)
+    data = spark.read.parquet(out)
+    test = F.pmod(F.col("rev_id"), F.lit(5)) == 0
+    return data.filter(~test), data.filter(test)
+
+
+def vandalism_classifier(spark: SparkSession, base: str, model: str = "forest") -> DataFrame:
+    """Train on revisions whose rev_id is not a multiple of 5, score the
+    others; the evaluation metrics are written next to the scores."""
+    from loomkg.operators import vandalism as VD
+
+    train, test = _split(spark, base)
+    fitted = VD.fit(train, model)
+    out = work_path(spark, "vandalism_scores")
+    write_table(VD.scores(fitted, test), f"{out}/scores")
+    scored = spark.read.parquet(f"{out}/scores")
+    write_table(VD.metrics(scored), f"{out}/metrics")
+    return scored.select("rev_id", "label", "score")
+
+
+def vandalism_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Random forest, decision tree, logistic regression, boosted trees and a
+    perceptron trained on one split; one row of test metrics per model."""
+    from pyspark.sql import functions as F
+
+    from loomkg.operators import vandalism as VD
+
+    train, test = _split(spark, base)
+    rows = None
+    for name in ["forest", "tree", "logistic", "boosted", "perceptron"]:
+        m = VD.metrics(VD.scores(VD.fit(train, name), test)).select(F.lit(name).alias("model"), "*")
+        rows = m if rows is None else rows.unionByName(m)
+    out = work_path(spark, "vandalism_models")
+    write_table(rows, out)
+    return spark.read.parquet(out)
