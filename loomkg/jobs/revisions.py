@@ -38,6 +38,10 @@ def revision_change_features(spark: SparkSession, base: str) -> DataFrame:
     return RV.change_features(_revs(spark, base))
 
 
+def tail_label_similarity(spark: SparkSession, base: str) -> DataFrame:
+    return RV.tail_label_similarity(_revs(spark, base))
+
+
 def contributor_activity(spark: SparkSession, base: str) -> DataFrame:
     return RV.contributor_activity(_revs(spark, base))
 

@@ -343,3 +343,29 @@ def merge_current_state(state: DataFrame, batch: DataFrame, seen: DataFrame) ->
         F.max_by(F.struct("rev_id", "ts", "contributor_id", "body", "is_redirect"), key).alias("x"),
         F.sum("revisions").alias("revisions"),
     ).select("item_id", "x.rev_id", "x.ts", "x.contributor_id", "x.body", F.col("revisions").cast("bigint"), "x.is_redirect")
+
+
+def tail_label_similarity(revs: DataFrame) -> DataFrame:
+    """Jaro-Winkler similarity of each comment tail to the item label in the
+    comment language, to that language's sitelink title, and to the parent
+    revision's tail."""
+    from loomkg.functions.similarity import jaro_winkler_col
+
+    labels = F.from_json(F.get_json_object("body", "$.labels"), "map<string, struct<value: string>>")
+    links = F.from_json(F.get_json_object("body", "$.sitelinks"), "map<string, struct<title: string>>")
+    lang = CM.comment_lang("comment")
+    base = revs.select(
+        "rev_id",
+        "parent_id",
+        CM.feature_tail("comment").alias("tail"),
+        F.element_at(labels, lang)["value"].alias("_label"),
+        F.element_at(links, F.concat(lang, F.lit("wiki")))["title"].alias("_title"),
+    )
+    parent = base.select(F.col("rev_id").alias("_pid"), F.col("tail").alias("_ptail"))
+    j = base.join(parent, base["parent_id"] == parent["_pid"], "left")
+    return j.select(
+        "rev_id",
+        jaro_winkler_col(F.col("tail"), F.col("_label")).alias("label_sim"),
+        jaro_winkler_col(F.col("tail"), F.col("_title")).alias("sitelink_sim"),
+        jaro_winkler_col(F.col("tail"), F.col("_ptail")).alias("parent_sim"),
+    )
