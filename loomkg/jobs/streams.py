@@ -47,6 +47,29 @@ def item_hourly_edits(spark: SparkSession, base: str, out: str | None = None) ->
     return ST.current_table(spark, f"{out}/edits", ["item_id", "window_start"])
 
 
+def revision_stream_scoring(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Train a vandalism model on the labelled revisions whose rev_id is not
+    a multiple of 5, save it, then score the revision stream with it."""
+    from pyspark.ml import PipelineModel
+    from pyspark.sql import functions as F
+
+    from loomkg.operators import vandalism as VD
+    from loomkg.session import read_table
+    from loomkg.streaming import scoring as SC
+
+    out = out or work_path(spark, "revision_scoring")
+    revs = read_table(spark, base, "revisions")
+    meta = read_table(spark, base, "revision_meta")
+    truth = read_table(spark, base, "revision_truth")
+    train = VD.labelled(VD.feature_table(revs, meta, truth), truth).filter(F.pmod("rev_id", F.lit(5)) != 0)
+    VD.fit(train).save(f"{out}/model")
+    model = PipelineModel.load(f"{out}/model")
+    stream = ST.file_stream(spark, _src(base, "revisions"), files_per_batch=1)
+    SC.run_scoring(model, stream, revs, meta, truth, f"{out}/scores", f"{out}/_checkpoint")
+    scores = spark.read.option("basePath", f"{out}/scores").parquet(f"{out}/scores/batch=*")
+    return scores.groupBy("rev_id").agg(F.max_by("score", "_batch").alias("score"))
+
+
 # Reference SQL (DuckDB dialect) over the input tables: the batch results
 # the streams must end with.
 
