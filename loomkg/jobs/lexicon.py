@@ -61,7 +61,7 @@ _HIERARCHY = """
 e AS (SELECT DISTINCT src AS x, dst AS parent FROM synset_links WHERE link_type = 'hypernym'),
 syn AS (SELECT src AS s FROM synset_links UNION SELECT dst FROM synset_links),
 r(x, ancestor, k) AS (SELECT x, parent, 1 FROM e
-                      UNION SELECT r.x, e.parent, r.k + 1 FROM r JOIN e ON e.x = r.ancestor),
+                      UNION SELECT r.x, e.parent, r.k + 1 FROM r JOIN e ON e.x = r.ancestor WHERE r.k < 64),
 clo AS (SELECT x AS synset, ancestor, min(k)::INT AS min_steps, max(k)::INT AS max_steps,
                ancestor NOT IN (SELECT x FROM e) AS is_root FROM r GROUP BY x, ancestor),
 dep AS (SELECT s AS synset, coalesce(min(min_steps), 0)::INT AS min_depth, coalesce(max(max_steps), 0)::INT AS max_depth,
@@ -86,7 +86,8 @@ HYPERNYM_PATHS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT src AS x, dst AS parent FROM synset_links WHERE link_type = 'hypernym'),
 syn AS (SELECT src AS s FROM synset_links UNION SELECT dst FROM synset_links),
 p(synset, head, up) AS (SELECT s, s, [s] FROM syn
-                        UNION ALL SELECT p.synset, e.parent, list_append(p.up, e.parent) FROM p JOIN e ON e.x = p.head)
+                        UNION ALL SELECT p.synset, e.parent, list_append(p.up, e.parent) FROM p JOIN e ON e.x = p.head
+                        WHERE NOT list_contains(p.up, e.parent))
 SELECT DISTINCT synset, list_reverse(up) AS path FROM p WHERE head NOT IN (SELECT x FROM e)
 """
 

@@ -75,10 +75,14 @@ def synsets(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("synset")).union(links.select(F.col("dst").alias("synset"))).distinct()
 
 
-def closure_levels(edges: DataFrame, max_levels: int = 1000) -> list[DataFrame]:
+MAX_CHAIN = 64
+
+
+def closure_levels(edges: DataFrame, max_levels: int = MAX_CHAIN) -> list[DataFrame]:
     """Reachability by exactly k hypernym steps, k = 1, 2, ...: a list of
     tables (x, ancestor, k). Ends when a level is empty; ``max_levels``
-    only guards against a cycle in the data."""
+    bounds chain lengths when the links contain a cycle (then the longest
+    chain through it is reported as ``max_levels``)."""
     e = cut_lineage(edges, "hypernym_edges")
     level = cut_lineage(e.select("x", F.col("parent").alias("ancestor"), F.lit(1).alias("k")), "closure")
     levels = [level]
@@ -128,8 +132,9 @@ def synset_depths(links: DataFrame, closure: DataFrame | None = None) -> DataFra
     )
 
 
-def hypernym_paths(links: DataFrame, max_levels: int = 1000) -> DataFrame:
-    """Every path from a synset up to a root, written root first."""
+def hypernym_paths(links: DataFrame, max_levels: int = MAX_CHAIN) -> DataFrame:
+    """Every simple path (no synset twice) from a synset up to a root,
+    written root first."""
     e = cut_lineage(hypernym_edges(links), "hypernym_edges")
     has_parent = e.select(F.col("x").alias("head")).distinct().withColumn("_hp", F.lit(True))
     active = synsets(links).select("synset", F.col("synset").alias("head"), F.array("synset").alias("up"))
@@ -140,8 +145,10 @@ def hypernym_paths(links: DataFrame, max_levels: int = 1000) -> DataFrame:
         grow = tagged.filter(F.col("_hp").isNotNull()).drop("_hp")
         if grow.limit(1).count() == 0:
             break
-        active = grow.join(e.withColumnRenamed("x", "head"), "head").select(
-            "synset", F.col("parent").alias("head"), F.concat("up", F.array("parent")).alias("up")
+        active = (
+            grow.join(e.withColumnRenamed("x", "head"), "head")
+            .filter(~F.array_contains("up", F.col("parent")))
+            .select("synset", F.col("parent").alias("head"), F.concat("up", F.array("parent")).alias("up"))
         )
     allp = reduce(DataFrame.unionByName, done)
     return allp.select("synset", F.reverse("up").alias("path")).distinct()
