@@ -118,7 +118,7 @@ def count_sequences(texts: DataFrame, numbers: dict[bytes, int], class_of: np.nd
 
 
 def train_log_bilinear(
-    codes: np.ndarray, n: np.ndarray, width: int = 24, steps: int = 1500, batch: int = 4096, noise: int = 16, rate: float = 0.05, seed: int = 7
+    codes: np.ndarray, n: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 2048, noise: int = 10, rate: float = 0.1, seed: int = 7
 ) -> np.ndarray:
     """Log10 probability of each class after each two others, indexed by sequence number.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkg.llm import byte_bpe, exact_dedup, language_model, license_scan, packing, quality_classifier, quality_rules
+from loomkg.llm import byte_bpe, exact_dedup, language_model, license_scan, line_dedup, packing, quality_classifier, quality_rules
 from loomkg.session import read_table, work_path
 
 
@@ -58,3 +58,8 @@ def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of each document under a language model of the corpus."""
     return language_model.score_texts(read_table(spark, sf_dir, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents without passages that stand in an earlier document too."""
+    return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
