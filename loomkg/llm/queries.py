@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkg.llm import byte_bpe, exact_dedup, language_model, license_scan, line_dedup, packing, quality_classifier, quality_rules
+from loomkg.llm import byte_bpe, exact_dedup, language_model, license_scan, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
 from loomkg.session import read_table, work_path
 
 
@@ -63,3 +63,8 @@ def text_probabilities(spark: SparkSession, sf_dir: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents without passages that stand in an earlier document too."""
     return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class of near-duplicates and number of links of each document."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
