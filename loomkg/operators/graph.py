@@ -45,12 +45,12 @@ def follows_nodes(triples: DataFrame, predicate: str = FOLLOWS) -> DataFrame:
     return f.select(F.col("s").alias("node")).union(f.select(F.col("o").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFrame | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Min-label propagation over the adjacency, each round followed by a
     pointer-jumping step (label of the label), which shortens long chains
-    to a logarithmic number of rounds. Returns ``node, component, size``.
+    to a logarithmic number of rounds; rounds end when no label changes. Returns ``node, component, size``.
     ``nodes`` optionally adds nodes without edges (their own component).
     """
     adj = cut_lineage(both_directions(edges))
@@ -58,7 +58,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFra
         "node", F.least("node", "_m").alias("label")
     )
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         prop = (
             adj.join(labels.withColumnRenamed("node", "u"), "u")
             .groupBy(F.col("v").alias("node"))
@@ -71,12 +72,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100, nodes: DataFra
             .select(F.col("x.node").alias("node"), F.least("x.label", "y.label").alias("label"))
         )
         jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
+        changed = not jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(
             F.col("label") != F.col("_old")
-        ).limit(1).count()
+        ).isEmpty()
         labels = jumped
-        if changed == 0:
-            break
     if nodes is not None:
         alone = nodes.select("node").join(labels, "node", "left_anti")
         labels = labels.unionByName(alone.select("node", F.col("node").alias("label")))
