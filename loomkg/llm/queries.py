@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkg.llm import byte_bpe, exact_dedup, language_model, license_scan, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
+from loomkg.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
 from loomkg.session import read_table, work_path
 
 
@@ -68,3 +68,8 @@ def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class of near-duplicates and number of links of each document."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
