@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomkg.llm.text import ascii_lower, computed_once, whole_text
+from loomkg.session import cut_lineage
 
 #: Words are runs of a-z, 0-9 and all characters beyond ASCII.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -97,10 +98,11 @@ def license_spans(
     )
     grams = words.select("doc_id", F.array(_grams(F.col("words"), SHORT_GRAM), _grams(F.col("words"), LONG_GRAM)).alias("by_length"))
     places = grams.select("doc_id", F.explode("by_length").alias("grams")).select("doc_id", F.posexplode("grams").alias("word", "gram"))
-    diagonals = (
+    diagonals = cut_lineage(
         places.join(F.broadcast(templates), "gram")
         .groupBy("doc_id", "template", "label", "is_base", "length", "grams", (F.col("word") - F.col("at")).alias("diagonal"))
-        .agg(F.collect_set("at").alias("votes"))
+        .agg(F.collect_set("at").alias("votes")),
+        "diagonals",
     )
     phrases = diagonals.where(F.col("length") < LONG).where(F.size("votes") == F.col("grams"))
     by_copy = Window.partitionBy("doc_id", "template").orderBy("diagonal")
