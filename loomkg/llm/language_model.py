@@ -200,11 +200,11 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "d
     total, distinct = (sums["n"] or 0) + n_ends, sums["v"] + bool(n_ends)
 
     is_frequent = F.col("n") * FREQUENT >= total
-    frequent = counts.where(is_frequent).toPandas().sort_values(["n", "word"], ascending=False)
-    numbers = {bytes(w): i for i, w in enumerate(frequent["word"])}
+    frequent = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    numbers = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
     class_of = np.array([i if i < OWN else _ending_class(w) for w, i in numbers.items()] or [0], np.int32)
     log_count = np.log10(np.append(frequent["n"].to_numpy(), n_ends) + 0.5)  # the last one: the end
-    sequences = count_sequences(learned, numbers, class_of).toPandas().sort_values("code")
+    sequences = count_sequences(learned, numbers, class_of).toArrow().sort_by("code")
     step = train_log_bilinear(sequences["code"].to_numpy(), sequences["n"].to_numpy())
 
     # What a class's words share: their counts, half a count each, and half a count for an unknown word.
@@ -235,7 +235,7 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "d
             known = number >= 0
             log_c = np.where(known, log_count[np.maximum(number, 0)], 0.0)
             log_c[ends] = log_count[-1]
-            rare = [[w for w, k in zip(ws, known[s:].tolist()) if not k] for ws, s in zip(words, starts)]
+            rare = [[w for w, k in zip(ws, known[s : s + len(ws)].tolist()) if not k] for ws, s in zip(words, starts)]
             columns = {
                 "doc_id": batch.column("doc_id"),
                 "row": pa.array(np.arange(row, row + batch.num_rows)),
