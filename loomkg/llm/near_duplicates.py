@@ -41,8 +41,8 @@ LEAF = 100
 DENSE = 0.7
 #: Estimates from sketches are off by less than this.
 MARGIN = 0.2
-#: Sets compared with each other, or with as many others, in one step.
-BLOCK = 256
+#: Sets, and 5-grams in them, that are compared in one step with each other or with as many others.
+BLOCK_SETS, BLOCK_GRAMS = 2048, 1_000_000
 REMEMBERED_WORDS = 500_000
 
 _ODD = np.random.default_rng(5).integers(0, 2**63, TOKENS + WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,13 +97,14 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 [
                     batch.column("doc_id"),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.ListArray.from_arrays(np.arange(0, len(tokens) + 1, TOKENS, np.int32), pa.array(tokens)),
                 ],
-                names=["doc_id", "digest", "sketch"],
+                names=["doc_id", "digest", "n_grams", "sketch"],
             )
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(describe, f"doc_id {id_type}, digest binary, sketch array<int>")
+    return rows.mapInArrow(describe, f"doc_id {id_type}, digest binary, n_grams bigint, sketch array<int>")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -268,15 +269,15 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, id_col: str = "doc_
     """
     described = cut_lineage(_sketches(docs, id_col, text_col), "sketches")
     sets = described.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("n_grams").alias("n_grams"), F.first("sketch").alias("sketch")
     )
     sets = cut_lineage(sets.withColumn("id", F.monotonically_increasing_id()), "sets")
     candidates = connected_components(cut_lineage(candidate_links(sets, recall), "candidate-links"))
     members = cut_lineage(
-        candidates.select(F.col("node").alias("id"), "component", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-        .join(sets.select("id", "doc_id", "copies"), "id"),
-        "members",
+        candidates.select(F.col("node").alias("id"), "component").join(sets.select("id", "doc_id", "copies", "n_grams"), "id"), "members"
     )
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_grams") / BLOCK_GRAMS))
+    members = members.join(cut_lineage(members.groupBy("component").agg(blocks.alias("blocks")), "blocks").hint("merge"), "component")
     links = cut_lineage(_exact_links(docs, members, id_col, text_col), "links")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
     classes = connected_components(links.where("b is not null").select("a", "b")).select(F.col("node").alias("id"), "component")
