@@ -15,11 +15,15 @@ of ``min_words`` lines. A position whose lines are unique leaves the doubling.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomkg.llm.batches import by_size
 from loomkg.llm.text import free_name, whole_text
 from loomkg.session import cut_lineage
 
@@ -35,12 +39,28 @@ def _version(text: Column) -> Column:
 
 def numbered_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per line with a word: document, place ``at`` among these lines, original ``line`` number, ``digest``, ``n_words``."""
-    text = whole_text(F.col(text_col))
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"))), lambda x: x["text"].rlike(WORD))
-    return (
-        docs.select(F.col(id_col).alias("doc_id"), _version(F.col(text_col)).alias("version"), F.posexplode(lines).alias("at", "x"))
-        .select(*DOC, "at", "x.line", F.unhex(F.md5("x.text")).alias("digest"), F.regexp_count("x.text", F.lit(WORD)).cast("long").alias("n_words"))
-    )
+    rows = docs.select(F.col(id_col).alias("doc_id"), _version(F.col(text_col)).alias("version"), F.col(text_col).cast("binary").alias("text"))
+    names = [*DOC, "at", "line", "digest", "n_words"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches, "text"):
+            row, at, line, digest, n_words = [], [], [], [], []
+            for i, text in enumerate(batch.column("text").to_pylist()):
+                place = 0
+                for k, x in enumerate((text or b"").split(b"\n")):
+                    if n := len(x.split()):
+                        row.append(i)
+                        at.append(place)
+                        line.append(k)
+                        digest.append(hashlib.blake2b(x, digest_size=16).digest())
+                        n_words.append(n)
+                        place += 1
+            ids = batch.select(DOC).take(pa.array(row, pa.int64()))
+            columns = [*ids.columns, pa.array(at, pa.int32()), pa.array(line, pa.int32()), pa.array(digest, pa.binary()), pa.array(n_words, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(number, f"doc_id {id_type}, version bigint, at int, line int, digest binary, n_words bigint")
 
 
 def _ranked(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
@@ -140,23 +160,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
         docs[id_col].eqNullSafe(gone["of.doc_id"]) & (_version(docs[text_col]) == gone["of.version"]),
         "left",
     ).select(*[docs[c] for c in docs.columns], removed)
-    rest = joined.where(F.col(removed).isNull()).select(*docs.columns)
     # What is left are the slices between one removed line and the next.
-    cut = joined.where(F.col(removed).isNotNull())
-    cut = cut.select(
-        "*",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.split(F.col(text_col), "\n").alias(lines),
-                    F.concat(F.array(F.lit(-1)), F.col(removed), F.array(F.size(F.split(F.col(text_col), "\n")))).alias(bounds),
-                )
-            )
-        ),
-    )
+    touched = F.col(removed).isNotNull()
+    split = F.when(touched, F.split(F.col(text_col), "\n"))
+    edges = F.concat(F.array(F.lit(-1)), F.col(removed), F.array(F.size(split)))
+    once = joined.select("*", F.inline(F.array(F.struct(split.alias(lines), edges.alias(bounds)))))
     slices = F.transform(
         F.slice(F.col(bounds), 2, F.size(bounds) - 1),
         lambda end, i: F.slice(F.col(lines), F.get(F.col(bounds), i) + 2, end - F.get(F.col(bounds), i) - 1),
     )
-    cut = cut.withColumn(text_col, F.array_join(F.flatten(slices), "\n")).where(F.col(text_col).rlike(WORD))
-    return rest.unionByName(cut.select(*docs.columns))
+    left = once.withColumn(text_col, F.when(touched, F.array_join(F.flatten(slices), "\n")).otherwise(F.col(text_col)))
+    return left.where(~touched | F.col(text_col).rlike(WORD)).select(*docs.columns)
