@@ -35,4 +35,6 @@ LABELLED_PAGES = (
     f"""{_HEAD}<body><div class="page wrapper container"><div class="menu nav">{_NAV}</div><article data-main="1"><h1>Short note</h1><p>It rained.</p>
     <nav class="toc" data-main="0">{_NAV}</nav><p>{_LONG}</p><aside class="ad" data-main="0"><p>New boots for wet days, now in all sizes at the market.</p></aside><p>It stopped.</p></article>
     <footer><nav>{_NAV}</nav><p>Printed in the valley.</p></footer></div></body></html>""",
+    f"""{_HEAD}<body><div><div class="nav">{_NAV}</div></div><article data-main="1"><div><h1>Two notes</h1><div><p>Rain.</p><div><p>Wind.</p><p>{_LONG}</p></div></div></div>
+    <div><div><div><p>{_LONG}</p></div><p>Sun.</p></div></div><div><p>Snow.</p></div></article><div><div class="ad"><p>Warm hats for cold days, now at half the price.</p></div></div></body></html>""",
 )
