@@ -18,11 +18,19 @@ XSD = "http://www.w3.org/2001/XMLSchema#"
 # Pieces of one N-Triples line (Java regular expressions).
 IRI_RE = r"<[^<>\s\"]*>"
 BNODE_RE = r"_:[^\s<>\"]+?"
-LITERAL_RE = r"\"(?:[^\"\\]|\\.)*\"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^<[^<>\s\"]*>)?"
+# Possessive, so that the length of a literal doesn't use up the stack.
+QUOTED_RE = r"[^\"\\]*+(?:\\.[^\"\\]*+)*+"
+LITERAL_RE = rf"\"{QUOTED_RE}\"(?:@[A-Za-z]+(?:-[A-Za-z0-9]+)*|\^\^<[^<>\s\"]*>)?"
 TRIPLE_LINE_RE = (
     rf"^({IRI_RE}|{BNODE_RE})\s+({IRI_RE})\s+({IRI_RE}|{BNODE_RE}|{LITERAL_RE})\s*\.$"
 )
 
+# \\uXXXX for one character: a plain code or a pair of surrogates, never half a pair.
+CODE_UNIT_RE = (
+    r"\\u(?:[0-9A-CEFa-cef][0-9A-Fa-f]{3}|[Dd][0-7][0-9A-Fa-f]{2}"
+    r"|[Dd][89ABab][0-9A-Fa-f]{2}\\u[Dd][C-Fc-f][0-9A-Fa-f]{2})"
+)
+
 # A plain decimal number: sign, digits, optional fraction, optional exponent.
 NUMBER_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 INTEGER_RE = r"^[+-]?\d+$"
@@ -55,7 +63,7 @@ def term_kind(col) -> Column:
 
 def literal_lex(col) -> Column:
     """Lexical form between the quotes, escapes still encoded."""
-    return F.regexp_extract(_c(col), r'^"((?:[^"\\]|\\.)*)"', 1)
+    return F.regexp_extract(_c(col), rf'^"({QUOTED_RE})"', 1)
 
 
 def literal_datatype(col) -> Column:
@@ -71,17 +79,20 @@ def literal_lang(col) -> Column:
 
 
 def unescape(col) -> Column:
-    """Decode N-Triples string escapes (``\\" \\\\ \\n \\t \\uXXXX``)."""
+    """Decode N-Triples string escapes (``\\" \\\\ \\n \\t \\uXXXX``); anything else stays as written."""
     c = _c(col)
-    return F.when(
-        c.contains("\\"),
-        F.call_function(
-            "java_method",
-            F.lit("org.apache.commons.text.StringEscapeUtils"),
-            F.lit("unescapeJava"),
-            c,
-        ),
-    ).otherwise(c)
+    pieces = F.regexp_extract_all(c, F.lit(rf"(?:{CODE_UNIT_RE})++|\\[\s\S]?|[^\\]++"), F.lit(0))
+
+    def decoded(x: Column) -> Column:
+        return (
+            F.when(x.rlike(rf"^(?:{CODE_UNIT_RE})"), F.decode(F.unhex(F.regexp_replace(x, r"\\u", "")), "UTF-16BE"))
+            .when(x == "\\n", "\n")
+            .when(x == "\\t", "\t")
+            .when(x.isin('\\"', "\\\\"), F.substring(x, 2, 1))
+            .otherwise(x)
+        )
+
+    return F.when(c.contains("\\"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 def iri_body(col) -> Column:

@@ -10,6 +10,7 @@ lost executor recompute from the last round only.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from loomkg.session import cut_lineage
 
 
-def shortest_closure(edges: DataFrame, child: str, parent: str, max_rounds: int = 10000) -> DataFrame:
+def shortest_closure(edges: DataFrame, child: str, parent: str) -> DataFrame:
     """(child, parent, steps): every ``parent`` reachable from ``child`` by one
     or more edges, with the fewest steps."""
     e = cut_lineage(edges.select(F.col(child).alias("_x"), F.col(parent).alias("_y")).distinct(), "closure_edges")
     frontier = cut_lineage(e.select("_x", "_y", F.lit(1).alias("steps")), "closure")
     seen = frontier
     levels = [frontier]
-    for k in range(2, max_rounds + 1):
+    for k in count(2):
         step = (
             frontier.select("_x", F.col("_y").alias("_m"))
             .join(e.select(F.col("_x").alias("_m"), "_y"), "_m")

@@ -30,3 +30,14 @@ def test_parse_lines(spark):
     assert sorted(got) == [1, 2, 3, 8, 9, 10]
     assert sorted(r.line_no for r in bad.collect()) == [6, 7]
     assert set(bad.columns) >= {"line_no", "file_name", "line"}
+
+
+def test_long_literals_and_odd_escapes(spark):
+    """Made-up literals: very long ones, and escapes that are wrong on purpose."""
+    long, quoted = "x" * 100_000, '\\"y' * 20_000
+    objects = [long, quoted, "a\\u12G4b", "\\ud83d\\ude00 \\ud83d \\\\n \\q \\t"]
+    rows = [(i, "f", f'<http://e/s> <http://e/p> "{o}" .') for i, o in enumerate(objects)]
+    parsed, bad = NT.parse_lines(spark.createDataFrame(rows, "line_no long, file_name string, line string"))
+    got = {r.line_no: r.o for r in parsed.collect()}
+    assert got == {0: long, 1: '"y' * 20_000, 2: "a\\u12G4b", 3: "\U0001f600 \\ud83d \\n \\q \t"}
+    assert bad.isEmpty()
