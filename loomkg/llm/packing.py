@@ -72,7 +72,7 @@ def pack_documents(
         F.xxhash64(ascii_lower(F.col(text_col))).alias("copies"),
         F.regexp_count(whole_text(F.col(text_col)), F.lit(WHITE_SPACE.replace("[", "[^"))).cast("long").alias("n_words"),
         F.spark_partition_id().alias("part"),
-    ).where("n_words > 0")
+    )
     schema = T.StructType(
         [
             T.StructField("sequence", T.LongType()),
