@@ -14,11 +14,13 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loomkg.llm.text import WHITE_SPACE, ascii_lower, whole_text
+from loomkg.llm.batches import by_size
 
 #: Words that a sequence holds, a separator after each document included.
 CAPACITY = 2048
@@ -69,9 +71,7 @@ def pack_documents(
     rows = docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).cast("string").alias("source"),
-        F.xxhash64(ascii_lower(F.col(text_col))).alias("copies"),
-        F.regexp_count(whole_text(F.col(text_col)), F.lit(WHITE_SPACE.replace("[", "[^"))).cast("long").alias("n_words"),
-        F.spark_partition_id().alias("part"),
+        F.col(text_col).cast("binary").alias("text"),
     )
     schema = T.StructType(
         [
@@ -84,7 +84,7 @@ def pack_documents(
     most = capacity - 1  # the separator takes one place
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = None
+        number = TaskContext.get().partitionId() << 40
         pieces: list[tuple] = []
 
         def emit(sequences: list[int], placed: list[tuple]) -> pa.RecordBatch:
@@ -103,10 +103,11 @@ def pack_documents(
             )
             return emit([number + b for b in packed], pieces)
 
-        for batch in batches:
+        for batch in by_size(batches, "text"):
             id_type = batch.schema.field("doc_id").type
-            for doc_id, source, copies, n_words, part in zip(*(c.to_pylist() for c in batch.columns)):
-                number = part << 40 if number is None else number
+            for doc_id, source, text in zip(*(c.to_pylist() for c in batch.columns)):
+                lowered = (text or b"").lower()  # on bytes, A-Z only
+                copies, n_words = xxhash.xxh3_64_intdigest(lowered), len(lowered.split())
                 full = n_words // most
                 for start in range(0, full, BLOCK):
                     some = range(start, min(full, start + BLOCK))
