@@ -184,6 +184,20 @@ def _in_order(rows: DataFrame, key: str, work: Callable, schema: str) -> DataFra
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(work, schema)
 
 
+def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the links ``a, b`` in each batch, those that are enough to connect what all of them do."""
+    for batch in batches:
+        ends = np.unique(np.stack([c.to_numpy() for c in batch.columns]), return_inverse=True)[1].reshape(2, -1)
+        place = {pair: i for i, pair in enumerate(zip(*ends.tolist()))}
+        used = _forest(int(ends.max(initial=-1)) + 1, iter(place))[1]
+        yield batch.take(pa.array([place[pair] for pair in used], pa.int64()))
+
+
+def connecting_links(links: DataFrame) -> DataFrame:
+    """Fewer links with the same connected groups: a node linked to many others of a group needs one of these links."""
+    return _in_order(links, "b", _needed, "a bigint, b bigint")
+
+
 def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Links ``a, b`` that put similar sets in one connected group, from ``id`` and ``sketch``."""
     survival = 0.5
@@ -217,7 +231,7 @@ def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
     links.append(_in_order(leaves[0].join(sets.select("id", "sketch"), "id"), "path", _leaf_links, "a bigint, b bigint"))
     for more in links[1:]:
         links[0] = links[0].union(more)
-    return links[0].distinct()
+    return connecting_links(links[0])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +294,7 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, id_col: str = "doc_
     members = members.join(cut_lineage(members.groupBy("component").agg(blocks.alias("blocks")), "blocks").hint("merge"), "component")
     links = cut_lineage(_exact_links(docs, members, id_col, text_col), "links")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
-    classes = connected_components(links.where("b is not null").select("a", "b")).select(F.col("node").alias("id"), "component")
+    classes = connected_components(connecting_links(links.where("b is not null").select("a", "b"))).select(F.col("node").alias("id"), "component")
     named = sets.select("id", "digest", "doc_id", "copies").join(classes, "id", "left").join(counts, "id", "left")
     named = cut_lineage(named.withColumn("component", F.coalesce("component", "id")), "classes")
     names = named.groupBy("component").agg(F.min("doc_id").alias("class_id"))
