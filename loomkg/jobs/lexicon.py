@@ -60,9 +60,10 @@ def path_similarity(spark: SparkSession, base: str, word1: str | None = None, wo
 _HIERARCHY = """
 e AS (SELECT DISTINCT src AS x, dst AS parent FROM synset_links WHERE link_type = 'hypernym'),
 syn AS (SELECT src AS s FROM synset_links UNION SELECT dst FROM synset_links),
-r(x, ancestor, k) AS (SELECT x, parent, 1 FROM e
-                      UNION SELECT r.x, e.parent, r.k + 1 FROM r JOIN e ON e.x = r.ancestor WHERE r.k < 64),
-clo AS (SELECT x AS synset, ancestor, min(k)::INT AS min_steps, max(k)::INT AS max_steps,
+r(x, ancestor, up) AS (SELECT x, parent, [x, parent] FROM e WHERE x <> parent
+                       UNION ALL SELECT r.x, e.parent, list_append(r.up, e.parent) FROM r JOIN e ON e.x = r.ancestor
+                       WHERE NOT list_contains(r.up, e.parent)),
+clo AS (SELECT x AS synset, ancestor, min(len(up) - 1)::INT AS min_steps, max(len(up) - 1)::INT AS max_steps,
                ancestor NOT IN (SELECT x FROM e) AS is_root FROM r GROUP BY x, ancestor),
 dep AS (SELECT s AS synset, coalesce(min(min_steps), 0)::INT AS min_depth, coalesce(max(max_steps), 0)::INT AS max_depth,
                coalesce(count(DISTINCT ancestor), 0)::INT AS roots0

@@ -9,6 +9,7 @@ the cluster and the plan stays short however deep the hierarchy is.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,29 +76,50 @@ def synsets(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").alias("synset")).union(links.select(F.col("dst").alias("synset"))).distinct()
 
 
-MAX_CHAIN = 64
+def synsets_on_cycles(edges: DataFrame) -> DataFrame:
+    """``parent``: the synsets that lie on a cycle of hypernyms, or between two.
 
+    Edges that lead nowhere further, up or down, are taken away until none is left to take.
+    """
+    n = edges.count()
+    while n:
+        up = edges.select(F.col("x").alias("parent")).distinct()
+        down = edges.select(F.col("parent").alias("x")).distinct()
+        edges = cut_lineage(edges.join(up, "parent", "left_semi").join(down, "x", "left_semi"), "cyclic_edges")
+        before, n = n, edges.count()
+        if n == before:
+            break
+    return edges.select("parent").union(edges.select("x")).distinct()
+
+
+def closure_levels(edges: DataFrame) -> list[DataFrame]:
+    """Ancestors reached by a chain of exactly k hypernym steps, k = 1, 2, ...:
+    a list of tables (x, ancestor, k). Ends when a level is empty.
 
-def closure_levels(edges: DataFrame, max_levels: int = MAX_CHAIN) -> list[DataFrame]:
-    """Reachability by exactly k hypernym steps, k = 1, 2, ...: a list of
-    tables (x, ancestor, k). Ends when a level is empty; ``max_levels``
-    bounds chain lengths when the links contain a cycle (then the longest
-    chain through it is reported as ``max_levels``)."""
+    No chain visits a synset twice. Only synsets on cycles can come up again,
+    so ``seen`` holds those alone; elsewhere a pair is one row per level,
+    however many chains join it.
+    """
     e = cut_lineage(edges, "hypernym_edges")
-    level = cut_lineage(e.select("x", F.col("parent").alias("ancestor"), F.lit(1).alias("k")), "closure")
-    levels = [level]
-    for k in range(2, max_levels + 1):
-        nxt = (
-            level.join(e.withColumnRenamed("x", "ancestor"), "ancestor")
-            .select("x", F.col("parent").alias("ancestor"), F.lit(k).alias("k"))
-            .distinct()
+    cyclic = synsets_on_cycles(e).withColumn("cyclic", F.lit(True))
+    up = cut_lineage(
+        e.join(cyclic, "parent", "left").select(F.col("x").alias("ancestor"), "parent", F.coalesce("cyclic", F.lit(False)).alias("cyclic")),
+        "hypernym_edges",
+    )
+    level = e.select("x").distinct().select("x", F.col("x").alias("ancestor"), F.array("x").alias("seen"))
+    levels = []
+    for k in count(1):
+        seen = F.when(F.col("cyclic"), F.array_sort(F.concat("seen", F.array("parent")))).otherwise(F.array().cast("array<string>"))
+        level = cut_lineage(
+            level.join(up, "ancestor")
+            .filter(~F.array_contains("seen", F.col("parent")))
+            .select("x", F.col("parent").alias("ancestor"), F.lit(k).alias("k"), seen.alias("seen"))
+            .distinct(),
+            "closure",
         )
-        nxt = cut_lineage(nxt, "closure")
-        if nxt.limit(1).count() == 0:
-            break
-        levels.append(nxt)
-        level = nxt
-    return levels
+        levels.append(level)
+        if level.isEmpty():
+            return levels
 
 
 def hypernym_closure(links: DataFrame) -> DataFrame:
@@ -132,14 +154,14 @@ def synset_depths(links: DataFrame, closure: DataFrame | None = None) -> DataFra
     )
 
 
-def hypernym_paths(links: DataFrame, max_levels: int = MAX_CHAIN) -> DataFrame:
+def hypernym_paths(links: DataFrame) -> DataFrame:
     """Every simple path (no synset twice) from a synset up to a root,
     written root first."""
     e = cut_lineage(hypernym_edges(links), "hypernym_edges")
     has_parent = e.select(F.col("x").alias("head")).distinct().withColumn("_hp", F.lit(True))
     active = synsets(links).select("synset", F.col("synset").alias("head"), F.array("synset").alias("up"))
     done = []
-    for _ in range(max_levels):
+    while True:
         tagged = cut_lineage(active.join(has_parent, "head", "left"), "paths")
         done.append(tagged.filter(F.col("_hp").isNull()).select("synset", "up"))
         grow = tagged.filter(F.col("_hp").isNotNull()).drop("_hp")

@@ -8,6 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from loomkg.jobs import lexicon
+from loomkg.operators import lexicon as LX
 
 LINKS = [
     ("n_dog", "hypernym", "n_canine"),
@@ -80,3 +81,18 @@ def test_path_similarity_values(spark, folder):
     assert rows[("n_dog", "n_cat")] == (2, 0.5)
     same = lexicon.path_similarity(spark, folder, "cat", "cat").collect()
     assert [(r.distance, r.similarity) for r in same] == [(0, float("inf"))]
+
+
+def test_long_chains_and_cycles_are_followed_in_full(spark):
+    """A chain of 70 steps, and a cycle a, b, c with d below it and t and u above b."""
+    chain = [(f"n{i}", "hypernym", f"n{i + 1}") for i in range(70)]
+    cycle = [(x, "hypernym", y) for x, y in ("ab", "bc", "ca", "da", "bt", "tu")]
+    links = spark.createDataFrame(chain + cycle, "src string, link_type string, dst string")
+    got = {(r.synset, r.ancestor): (r.min_steps, r.max_steps, r.is_root) for r in LX.hypernym_closure(links).collect()}
+    assert got["n0", "n70"] == (70, 70, True) and sum(x[0] == "n" for x, _ in got) == 70 * 71 // 2
+    steps = {x + y: low for (x, y), (low, high, _) in got.items() if x[0] != "n" and low == high}
+    assert steps == {
+        "ab": 1, "ac": 2, "at": 2, "au": 3, "bc": 1, "ba": 2, "bt": 1, "bu": 2, "ca": 1, "cb": 2, "ct": 3, "cu": 4,
+        "da": 1, "db": 2, "dc": 3, "dt": 3, "du": 4, "tu": 1,
+    }
+    assert {y for (_, y), r in got.items() if r[2]} == {"n70", "u"}
