@@ -3,7 +3,7 @@
 Encoding replays the merges over all distinct words of a batch at once. An
 inverted index leads from each rank to the places where a pair of that rank
 stands; the lowest rank is applied at all its places, and only the pairs next
-to a merged one are looked up again. Words met before are taken from a cache.
+to a merged one are looked up again. Pieces of text met before are taken from a cache.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from loomkg.llm.batches import by_size
 
 #: How texts are cut into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a task remembers; when there are more, it starts afresh.
-CACHED_WORDS = 200_000
+#: A blank beside other white space: how such a run is cut depends on all of it.
+CROWDED_BLANK = r" \s|\s |\x00"
+#: Pieces of text a task remembers; when there are more, it starts afresh.
+CACHED_PIECES = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -109,15 +111,22 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
 
-        split, ranks, cache = regex.compile(SPLIT_PATTERN).findall, shared.value, {}
+        split, crowded = regex.compile(SPLIT_PATTERN).findall, regex.compile(CROWDED_BLANK).search
+        ranks, cache = shared.value, {}
+
+        def pieces(text: str) -> list[str]:
+            """Parts that are cut into words on their own: a single blank always begins a word."""
+            return split(text) if crowded(text) else text.replace(" ", "\0 ").split("\0")
+
         for batch in by_size(batches, "text"):
-            texts = [split(t or "") for t in batch.column("text").to_pylist()]
+            texts = [pieces(t or "") for t in batch.column("text").to_pylist()]
             new = set().union(*texts).difference(cache)
-            if len(cache) + len(new) > CACHED_WORDS:
+            if len(cache) + len(new) > CACHED_PIECES:
                 cache, new = {}, set().union(*texts)
-            merged = merge_words([w.encode() for w in new], ranks)
-            cache.update((w, np.array(merged[w.encode()], np.int32).tobytes()) for w in new)
-            ids = [b"".join(map(cache.__getitem__, words)) for words in texts]
+            words = {piece: [w.encode() for w in split(piece)] for piece in new}
+            merged = merge_words(list(set().union(*words.values())), ranks)
+            cache.update((piece, np.array([i for w in own for i in merged[w]], np.int32).tobytes()) for piece, own in words.items())
+            ids = [b"".join(map(cache.__getitem__, parts)) for parts in texts]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))
             yield pa.RecordBatch.from_arrays(

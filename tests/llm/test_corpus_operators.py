@@ -116,6 +116,9 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, none):
         text = TEXTS.get(r.doc_id, "text without an id") or ""
         assert r.ids == known.encode_ordinary(text) and bytes(r.decoded) == text.encode()
     assert byte_bpe.encode_texts(none, ranks).isEmpty()
+    spaced = [" it's  a   b", "c \n\n  d", "d\te\n", "\x00f 's ,g  ", " 's h's i ", "j\u00a0 k \u2003l"]
+    table = docs.sparkSession.createDataFrame(list(enumerate(spaced)), "doc_id int, text string")
+    assert {r.doc_id: r.ids for r in byte_bpe.encode_texts(table, ranks).collect()} == {i: known.encode_ordinary(t) for i, t in enumerate(spaced)}
 
 
 def test_repeated_passages_go_from_later_documents(docs, none):
