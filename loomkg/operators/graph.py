@@ -256,7 +256,7 @@ def modularity_gains(edges: DataFrame) -> DataFrame:
     return g.withColumn("best", F.col("delta_q") == F.lit(best))
 
 
-def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 200, max_merges: int | None = None) -> DataFrame:
+def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_merges: int | None = None) -> DataFrame:
     """Agglomerative modularity clustering in rounds of gain-checked group merges.
 
     Each round every cluster points to its best adjacent partner (largest
@@ -282,7 +282,7 @@ def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 2
     ).agg(F.count(F.lit(1)).alias("d"))
     member = cut_lineage(deg.select("id", F.col("id").alias("c"), "d"))
     merges = 0
-    for _ in range(max_rounds):
+    while True:
         cd = member.groupBy("c").agg(F.sum("d").alias("D"))
         ce = (
             e.join(member.select(F.col("id").alias("ia"), F.col("c").alias("ci")), "ia")
@@ -332,16 +332,16 @@ def greedy_modularity(edges: DataFrame, node_ids: DataFrame, max_rounds: int = 2
         ranked = joiners.join(ggain, "gid").withColumn(
             "_r", F.row_number().over(Window.partitionBy("gid").orderBy(F.col("g").desc(), F.col("c")))
         )
-        moves = ranked.filter((F.col("gg") > 0) | (F.col("_r") == 1)).select("c", "gid")
+        moves = ranked.filter((F.col("gg") > 0) | (F.col("_r") == 1)).select("c", "gid", "g")
         if max_merges is not None:
             room = max_merges - merges
             if room <= 0:
                 break
-            moves = moves.orderBy("gid", "c").limit(room)
+            moves = moves.orderBy(F.col("g").desc(), "gid", "c").limit(room)
         if max_merges is not None:
             merges += moves.count()
         member = cut_lineage(
-            member.join(moves, "c", "left").select("id", F.coalesce("gid", "c").alias("c"), "d")
+            member.join(moves.drop("g"), "c", "left").select("id", F.coalesce("gid", "c").alias("c"), "d")
         )
     return member.join(ids, "id").select("node", F.col("c").cast("bigint").alias("cluster"))
 
