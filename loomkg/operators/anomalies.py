@@ -115,7 +115,7 @@ def minhash_pairs(
     if features == "hashing":
         vec = HashingTF(inputCol="profile", outputCol="features", binary=True).transform(groups)
     else:
-        vec = CountVectorizer(inputCol="profile", outputCol="features", binary=True).fit(groups).transform(groups)
+        vec = CountVectorizer(inputCol="profile", outputCol="features", binary=True, vocabSize=2**31 - 1).fit(groups).transform(groups)
     vec = cut_lineage(vec.select("pid", "features"), "profile_vectors")
     model = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=tables, seed=seed).fit(vec)
     joined = model.approxSimilarityJoin(vec, vec, max_distance, distCol="dist")
