@@ -3,11 +3,12 @@
 Documents with the same set of 5-grams are one set with several copies. Sets
 are joined along chosen paths: every set keeps a sketch of 64 tokens, sampled
 so that two sets share each with a probability equal to their similarity. At a
-node of the search tree a hash picks about two of these positions, the same
-ones for all sets, and a set goes on to one child for each. Children with few
-sets are compared directly, larger ones are split again. Similar sets stay
-together in some leaf with a known probability, and as many trees are searched
-as the target recall needs.
+node of the search tree a hash picks a few pairs of these positions, the same
+ones for all sets, and a set goes on to one child for each pair of tokens.
+Pairs part documents that merely have a passage in common sooner than single
+tokens would. Children with few sets are compared directly, larger ones are
+split again. Similar sets stay together in some leaf with a known probability,
+and as many trees are searched as the target recall needs.
 
 That gives candidate groups. In these, real 5-gram sets are compared, large
 groups in pairs of blocks, so that links are exact and no task holds a group.
@@ -33,12 +34,12 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 TOKENS = 64
-#: Expected number of tokens picked at a node that two sets of the least similarity share.
+#: Expected number of token pairs picked at a node that two sets of the least similarity share.
 SHARED = 1.6
 #: Sets that a leaf may hold.
 LEAF = 100
 #: A child with this share of its parent's sets holds sets so alike that splitting doesn't help.
-DENSE = 0.7
+DENSE = 0.5
 #: Estimates from sketches are off by less than this.
 MARGIN = 0.2
 #: Sets, and 5-grams in them, that are compared in one step with each other or with as many others.
@@ -114,15 +115,18 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The nodes below ``path`` that a set goes on to."""
     positions = np.arange(1, TOKENS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    limit = np.uint64(SHARED / SIMILARITY / TOKENS * 2**64)
+    limit = np.uint64(SHARED / SIMILARITY**2 / TOKENS * 2**64)
     for whole in batches:
         for start in range(0, whole.num_rows, 4096):
             batch = whole.slice(start, 4096)
             path = batch.column("path").to_numpy().view(np.uint64)[:, None]
             picks = _mixed(path ^ positions)
             row, position = np.nonzero(picks < limit)
-            token = _matrix(batch.column("sketch"))[row, position].view(np.uint32).astype(np.uint64)
-            child = _mixed(picks[row, position] + token * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
+            pick = picks[row, position]
+            other = (position + 1 + (_mixed(pick) % np.uint64(TOKENS - 1)).astype(np.int64)) % TOKENS
+            tokens = _matrix(batch.column("sketch")).view(np.uint32).astype(np.uint64)
+            both = _mixed(tokens[row, position] * _ODD[0] + tokens[row, other] * _ODD[1])
+            child = _mixed(pick + both).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(row)), batch.column("size").take(pa.array(row)), pa.array(child)], names=["id", "size", "path"]
             )
