@@ -26,8 +26,8 @@ from loomkg.llm.batches import by_size
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A blank beside other white space: how such a run is cut depends on all of it.
 CROWDED_BLANK = r" \s|\s |\x00"
-#: Pieces of text a task remembers; when there are more, it starts afresh.
-CACHED_PIECES = 200_000
+#: Pieces of text a task remembers; when there are more, only those of the current batch stay.
+CACHED_PIECES = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -120,9 +120,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
 
         for batch in by_size(batches, "text"):
             texts = [pieces(t or "") for t in batch.column("text").to_pylist()]
-            new = set().union(*texts).difference(cache)
+            used = set().union(*texts)
+            new = used.difference(cache)
             if len(cache) + len(new) > CACHED_PIECES:
-                cache, new = {}, set().union(*texts)
+                cache = {piece: cache[piece] for piece in used.difference(new)}
             words = {piece: [w.encode() for w in split(piece)] for piece in new}
             merged = merge_words(list(set().union(*words.values())), ranks)
             cache.update((piece, np.array([i for w in own for i in merged[w]], np.int32).tobytes()) for piece, own in words.items())
