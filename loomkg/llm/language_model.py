@@ -1,11 +1,15 @@
 """Score texts by a log-bilinear language model over word classes.
 
-The corpus gives the counts of all words and of all sequences of three word
-classes. The most frequent words are classes of their own, the others share
-classes by their endings. A log-bilinear model learns, by noise-contrastive
-estimation from the sequence counts, how likely each class follows two others;
-within its class a word has the share of its count. Both factors are
-normalised, so a text's score is a true log probability.
+The most frequent words are classes of their own, the more of them the larger
+the corpus; the others share classes by their endings. A log-bilinear model
+learns how likely each class follows two others; within its class a word has
+the share of its count. Both factors are normalised, so a text's score is a
+true log probability.
+
+The model's log scores are sums of a part for each of the two former classes.
+So the likelihood of all sequences of three classes in the corpus, and its
+slope, follow exactly from the counts of pairs of classes next to each other
+and one apart, and every step of training learns from the whole corpus.
 
 Words frequent enough to be few are looked up inside the tasks that read the
 texts; all others are joined to the table of counts.
@@ -13,6 +17,7 @@ texts; all others are joined to the table of counts.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -27,12 +32,11 @@ from loomkg.llm.batches import by_size
 from loomkg.llm.quality_classifier import held_out
 from loomkg.session import cut_lineage
 
-#: Words with a class of their own; the last one stands for the end of a text.
-OWN, ENDINGS = 63, 64
-END = OWN
-CLASSES = OWN + 1 + ENDINGS
-#: Class number that stands before the first word of a text.
-START = CLASSES
+#: Class numbers: what stands before the first word of a text, its end, endings of words, and from ``FIRST_OWN`` on single words.
+START, END, FIRST_ENDING, ENDINGS = 0, 1, 2, 64
+FIRST_OWN = FIRST_ENDING + ENDINGS
+#: Words with a class of their own in a small corpus.
+LEAST_OWN = 256
 #: A word is frequent from one in so many tokens on, so there are no more frequent words than that.
 FREQUENT = 1_000_000
 #: Words a task counts before it passes the counts on.
@@ -40,7 +44,12 @@ COUNTED = 500_000
 
 
 def _ending_class(word: bytes) -> int:
-    return END + 1 + zlib.crc32(word[-2:]) % ENDINGS
+    return FIRST_ENDING + zlib.crc32(word[-2:]) % ENDINGS
+
+
+def own_classes(n_tokens: int) -> int:
+    """How many words get a class of their own: the cube root of the tokens, so that a step of training takes time in proportion to the corpus."""
+    return max(LEAST_OWN, math.ceil(n_tokens ** (1 / 3)))
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -89,94 +98,93 @@ def _classes(texts: list[list[bytes]], numbers: _Frequent, class_of: np.ndarray)
     return number, np.where(number < 0, -number, class_of[np.maximum(number, 0)]), starts
 
 
-def _sequences(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One number for each class together with the two before it."""
-    before = np.roll(classes, 1)
-    before[starts] = START
-    second = np.roll(before, 1)
-    second[starts] = START
-    return (second * (CLASSES + 1) + before) * CLASSES + classes
+def _before(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class two places before each, and the one just before it."""
+    near = np.roll(classes, 1)
+    near[starts] = START
+    far = np.roll(near, 1)
+    far[starts] = START
+    return far, near
 
 
-def count_sequences(texts: DataFrame, numbers: dict[bytes, int], class_of: np.ndarray) -> DataFrame:
-    """How often each sequence of three classes occurs: ``code, n``. There are at most 129 * 129 * 128 of them."""
+def count_pairs(texts: DataFrame, numbers: dict[bytes, int], class_of: np.ndarray, n_classes: int) -> np.ndarray:
+    """How often each class (last axis) stands two places (first matrix) and one place (second) after each other class."""
     shared = texts.sparkSession.sparkContext.broadcast((numbers, class_of))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, class_of = shared.value
         numbers = _Frequent(numbers)
-        total = np.zeros((CLASSES + 1) ** 2 * CLASSES, np.int64)
+        total = np.zeros((2, n_classes * n_classes), np.int64)
         for batch in by_size(batches, "text"):
             if batch.num_rows:
                 _, classes, starts = _classes(_split(batch), numbers, class_of)
-                codes, n = np.unique(_sequences(classes, starts), return_counts=True)
-                total[codes] += n
+                for counts, before in zip(total, _before(classes, starts)):
+                    np.add.at(counts, before.astype(np.int64) * n_classes + classes, 1)
         codes = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int32)), pa.array(total[codes])], names=["code", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(total.ravel()[codes])], names=["code", "n"])
 
-    return texts.select("text").mapInArrow(count, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros((2, n_classes, n_classes))
+    pairs.ravel()[found["code"].to_numpy()] = found["n"].to_numpy()
+    return pairs
 
 
-def train_log_bilinear(
-    codes: np.ndarray, n: np.ndarray, width: int = 16, steps: int = 1000, batch: int = 2048, noise: int = 10, rate: float = 0.1, seed: int = 7
-) -> np.ndarray:
-    """Log10 probability of each class after each two others, indexed by sequence number.
+def train_log_bilinear(pairs: np.ndarray, width: int = 32, steps: int = 200, rate: float = 0.05, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log10 probability of class ``t`` after ``f`` and ``n``, as ``far[f, t] + near[n, t] - norm[f, n]``.
 
     A context vector is the sum of the two former classes' vectors, each
     through its position's matrix; its product with a class's vector, plus the
-    class's bias, is the log score. Training tells observed sequences from
-    ones whose last class is drawn by frequency. In the end one matrix product
-    over all contexts gives all scores, which are normalised exactly.
+    class's bias, is the log score. Every step follows the slope of the
+    likelihood of all sequences counted in ``pairs``, see ``count_pairs``.
     """
     rng = np.random.default_rng(seed)
-    shape = (CLASSES + 1, CLASSES + 1, CLASSES)
-    frequency = np.full(CLASSES, 0.5)
-    if len(codes):
-        np.add.at(frequency, codes % CLASSES, n)
-    frequency /= frequency.sum()
+    n_classes = pairs.shape[1]
+    total = max(pairs[1].sum(), 1.0)
+    frequency = pairs[1].sum(0) + 0.5
+    frequency[START] = 0
+    # After each class but the end comes another one, with this class just before it.
+    contexts = pairs[1].copy()
+    contexts[:, END] = 0
+    contexts[START, START] = pairs[1][START].sum()
+    far_n, near_n, contexts = ((x / total).astype(np.float32) for x in (*pairs, contexts))
+    with np.errstate(divide="ignore"):
+        bias = np.log(frequency / frequency.sum())  # nothing is followed by a start
     weights = {
-        "context": rng.normal(0, 0.1, (CLASSES + 1, width)),
+        "context": rng.normal(0, 0.1, (n_classes, width)),
         "far": np.eye(width),
         "near": np.eye(width),
-        "target": rng.normal(0, 0.1, (CLASSES, width)),
-        "bias": np.log(frequency),
+        "target": rng.normal(0, 0.1, (n_classes, width)),
+        "bias": bias,
     }
-    squares = {k: np.full_like(v, 1e-6) for k, v in weights.items()}
-    upto, expected = np.cumsum(n) / max(n.sum(), 1), np.log(noise * frequency)
-    noise_upto = np.cumsum(frequency)
-    rows = np.arange(batch)[:, None] * CLASSES
-
-    def picked(classes: np.ndarray) -> np.ndarray:
-        return (np.arange(CLASSES + 1)[:, None] == classes).astype(float)
-
-    for _ in range(steps if len(codes) else 0):
-        far, near, true = np.unravel_index(codes[np.searchsorted(upto, rng.random(batch) * upto[-1])], shape)
-        drawn = np.minimum(np.searchsorted(noise_upto, rng.random((batch, noise))), CLASSES - 1)
-        target = np.column_stack([true, drawn])
+    weights = {k: v.astype(np.float32) for k, v in weights.items()}
+    means, squares = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+
+    def parts() -> tuple[np.ndarray, ...]:
+        """Log scores by the far and the near class, and the same as shares of each row's largest."""
+        w = weights
+        far, near = w["context"] @ w["far"] @ w["target"].T, w["context"] @ w["near"] @ w["target"].T + w["bias"]
+        return far, near, np.exp(far - far.max(1, keepdims=True)), np.exp(near - near.max(1, keepdims=True))
+
+    for step in range(1, steps + 1 if pairs.any() else 1):
         w = weights
-        far_in, near_in = w["context"][far], w["context"][near]
-        context = far_in @ w["far"] + near_in @ w["near"]
-        scores = context @ w["target"].T + w["bias"] - expected
-        error = 1 / (1 + np.exp(-np.clip(np.take_along_axis(scores, target, 1), -30, 30)))
-        error[:, 0] -= 1
-        by_class = np.bincount((rows + target).ravel(), error.ravel() / batch, batch * CLASSES).reshape(batch, CLASSES)
-        to_context = by_class @ w["target"]
+        _, _, far, near = parts()
+        share = contexts / np.maximum(far @ near.T, 1e-30)
+        far_error, near_error = far * (share @ near) - far_n, near * (share.T @ far) - near_n
+        to_far, to_near = far_error @ w["target"], near_error @ w["target"]
         slopes = {
-            "context": picked(far) @ (to_context @ w["far"].T) + picked(near) @ (to_context @ w["near"].T),
-            "far": far_in.T @ to_context,
-            "near": near_in.T @ to_context,
-            "target": by_class.T @ context,
-            "bias": by_class.sum(0),
+            "context": to_far @ w["far"].T + to_near @ w["near"].T,
+            "far": w["context"].T @ to_far,
+            "near": w["context"].T @ to_near,
+            "target": far_error.T @ (w["context"] @ w["far"]) + near_error.T @ (w["context"] @ w["near"]),
+            "bias": near_error.sum(0),
         }
         for k, slope in slopes.items():
-            squares[k] += slope**2
-            w[k] -= rate * slope / np.sqrt(squares[k])
-    w = weights
-    contexts = (w["context"] @ w["far"])[:, None] + (w["context"] @ w["near"])[None]
-    scores = contexts.reshape(-1, width) @ w["target"].T + w["bias"]
-    top = scores.max(1, keepdims=True)
-    scores -= top + np.log(np.exp(scores - top).sum(1, keepdims=True))
-    return (scores / np.log(10)).astype(np.float32).ravel()
+            means[k] += 0.1 * (slope - means[k])
+            squares[k] += 0.01 * (slope**2 - squares[k])
+            w[k] -= rate * (1 - step / (steps + 1)) * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-8)
+    far, near, far_share, near_share = parts()
+    norm = np.log(np.maximum(far_share @ near_share.T, 1e-30)) + far.max(1)[:, None] + near.max(1)
+    return tuple((x / np.log(10)).astype(np.float32) for x in (far, near, norm))
 
 
 def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -202,28 +210,29 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "d
     is_frequent = F.col("n") * FREQUENT >= total
     frequent = counts.where(is_frequent).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     numbers = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
-    class_of = np.array([i if i < OWN else _ending_class(w) for w, i in numbers.items()] or [0], np.int32)
+    own = min(len(numbers), own_classes(total))
+    n_classes = FIRST_OWN + own
+    class_of = np.array([FIRST_OWN + i if i < own else _ending_class(w) for w, i in numbers.items()] or [END], np.int32)
     log_count = np.log10(np.append(frequent["n"].to_numpy(), n_ends) + 0.5)  # the last one: the end
-    sequences = count_sequences(learned, numbers, class_of).toArrow().sort_by("code")
-    step = train_log_bilinear(sequences["code"].to_numpy(), sequences["n"].to_numpy())
+    far, near, norm = train_log_bilinear(count_pairs(learned, numbers, class_of, n_classes))
 
     # What a class's words share: their counts, half a count each, and half a count for an unknown word.
-    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS + END + 1).cast("int")
+    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS + FIRST_ENDING).cast("int")
     by_ending = counts.groupBy(ending.alias("class")).agg(F.sum(F.col("n") + 0.5).alias("n")).collect()  # 64 rows at most
-    share = np.full(CLASSES, 0.5)
+    share = np.full(n_classes, 0.5)
     for row in by_ending:
         share[row["class"]] += row["n"]
-    for word, i in list(numbers.items())[:OWN]:
-        share[i] = 10 ** log_count[i]
-        share[_ending_class(word)] -= share[i]
+    for word, i in list(numbers.items())[:own]:
+        share[FIRST_OWN + i] = 10 ** log_count[i]
+        share[_ending_class(word)] -= share[FIRST_OWN + i]
     share[END] = n_ends + 0.5
-    step = step - np.tile(np.log10(share), (CLASSES + 1) ** 2).astype(np.float32)
+    near -= np.log10(share).astype(np.float32)
 
-    shared = spark.sparkContext.broadcast((numbers, class_of, log_count, step))
+    shared = spark.sparkContext.broadcast((numbers, class_of, log_count, far, near, norm))
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, class_of, log_count, step = shared.value
+        numbers, class_of, log_count, far, near, norm = shared.value
         numbers = _Frequent(numbers)
         row = TaskContext.get().partitionId() << 40
         for batch in by_size(batches, "text"):
@@ -231,6 +240,8 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "d
                 continue
             words = _split(batch)
             number, classes, starts = _classes(words, numbers, class_of)
+            f, n = _before(classes, starts)
+            steps = far[f, classes].astype(np.float64) + near[n, classes] - norm[f, n]
             ends = np.append(starts[1:], len(number)) - 1
             known = number >= 0
             log_c = np.where(known, log_count[np.maximum(number, 0)], 0.0)
@@ -242,7 +253,7 @@ def score_texts(docs: DataFrame, folds: int = 5, fold: int = 1, id_col: str = "d
                 "n_tokens": pa.array(ends - starts + 1),
                 "frequent": pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                 "log_counts": pa.array(np.add.reduceat(log_c, starts)),
-                "steps": pa.array(np.add.reduceat(step[_sequences(classes, starts)].astype(np.float64), starts)),
+                "steps": pa.array(np.add.reduceat(steps, starts)),
                 "rare": pa.array(rare, pa.list_(pa.binary())),
             }
             row += batch.num_rows

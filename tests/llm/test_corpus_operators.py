@@ -214,11 +214,23 @@ def test_language_model_counts_and_normalisation(docs, none):
     for r in got:
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][:3]
         assert r.base_score == pytest.approx(want[r.doc_id][3]) and r.score < 0
-    step = language_model.train_log_bilinear(np.array([5, 700]), np.array([3, 1]), steps=5)
-    assert np.allclose((10.0 ** step.reshape(-1, language_model.CLASSES)).sum(1), 1, atol=1e-4)
+    pairs = np.zeros((2, 80, 80))
+    pairs[:, language_model.START, [5, 70]] = 3, 1
+    far, near, norm = language_model.train_log_bilinear(pairs, steps=5)
+    assert np.allclose((10.0 ** (far[:, None] + near[None] - norm[:, :, None])).sum(2), 1, atol=1e-4)
     assert language_model.score_texts(none).isEmpty()
 
 
+def test_language_model_tells_less_frequent_words_apart(spark):
+    """Made-up texts of 200 equally frequent words with one ending, each followed by its partner."""
+    words = [f"{a}{b}ing" for a in "bcdfghklmnprst" for b in "aeiouybcdfghklm"][:200]
+    texts = [(i, " ".join(w for k in RNG.choices(range(0, 200, 2), k=50) for w in words[k : k + 2])) for i in range(300)]
+    got = language_model.score_texts(spark.createDataFrame(texts, "doc_id bigint, text string")).where("held_out").collect()
+    # Only every second word is open: one of 100.
+    assert sum(r.score for r in got) / sum(r.n_tokens for r in got) > -1.3
+    assert language_model.own_classes(10**9) > language_model.own_classes(10**8) > language_model.own_classes(1)
+
+
 def test_near_duplicates_equal_all_pairs(spark, docs, none):
     """Made-up groups of near copies, one too large for a leaf, against a comparison of all pairs."""
     texts = {i: t for i, t in TEXTS.items()}
