@@ -199,6 +199,14 @@ def test_every_word_is_packed_once_without_conflicts(docs, none):
     assert packing.pack_documents(none).isEmpty()
 
 
+def test_sources_in_input_order_share_sequences(spark):
+    """Made-up texts written source by source fill sequences as well as mixed ones."""
+    texts = [(i, f"{i} " + "word " * 62, f"source {i // 5000}") for i in range(20_000)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string, source string").coalesce(1)
+    # Four texts fill a sequence, one of each source.
+    assert packing.pack_documents(table, capacity=256).select("sequence").distinct().count() < 5500
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert packing.best_fit([(7, 1), (6, 2), (3, 4), (3, 1), (4, 8)], 10) == [0, 1, 0, 2, 1]
 
