@@ -249,7 +249,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, tokens = np.unique(grams.flatten().to_numpy(), return_inverse=True)
         seen = np.zeros(len(values), np.int32)
         linked, pairs = np.zeros(len(ids), np.int64), []
-        both = side.min() != side.max()
+        both = group.column("two_blocks")[0].as_py()  # one of them may hold no set
         for i in range(len(ids)):
             own = tokens[first[i] : first[i] + size[i]]
             seen[own] = 1
@@ -331,7 +331,9 @@ def _exact_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     pairs = sets.select("id", "copies", "grams", "component", own.alias("side"), other)
     pair = F.xxhash64("component", F.least("side", "other"), F.greatest("side", "other"))
-    return _in_order(pairs.select("id", "copies", "grams", "side", pair.alias("pair")), "pair", _compare, "a bigint, b bigint, linked bigint")
+    two_blocks = (F.col("side") != F.col("other")).alias("two_blocks")
+    pairs = pairs.select("id", "copies", "grams", "side", two_blocks, pair.alias("pair"))
+    return _in_order(pairs, "pair", _compare, "a bigint, b bigint, linked bigint")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -262,3 +262,11 @@ def test_near_duplicates_equal_all_pairs(spark, docs, none):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (first[i], links[i]) for i in texts}
     assert near_duplicates.near_duplicates(docs).count() == docs.count()
     assert near_duplicates.near_duplicates(none).isEmpty()
+
+
+def test_links_are_counted_once_when_a_block_is_empty(spark, monkeypatch):
+    """Made-up pairs of near copies, each cut into two blocks of which one may hold both texts."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_GRAMS", 200)
+    texts = [(2 * i + k, text) for i in range(12) for text in [prose(150)] for k, text in enumerate((text, f"{text} end"))]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in got} == {i: (i - i % 2, 1) for i, _ in texts}
