@@ -37,4 +37,15 @@ LABELLED_PAGES = (
     <footer><nav>{_NAV}</nav><p>Printed in the valley.</p></footer></div></body></html>""",
     f"""{_HEAD}<body><div><div class="nav">{_NAV}</div></div><article data-main="1"><div><h1>Two notes</h1><div><p>Rain.</p><div><p>Wind.</p><p>{_LONG}</p></div></div></div>
     <div><div><div><p>{_LONG}</p></div><p>Sun.</p></div></div><div><p>Snow.</p></div></article><div><div class="ad"><p>Warm hats for cold days, now at half the price.</p></div></div></body></html>""",
+    f"""{_HEAD}<body data-main="1"><div class="nav" data-main="0">{_NAV}</div><b>A flood in the valley</b><br><br>{_LONG}<br><br>{_LONG}<br><br>It stopped.
+    <hr><div class="footer" data-main="0">Printed in the valley since long ago, all rights reserved.</div></body></html>""",
+    f"""{_HEAD}<body bgcolor=white data-main="1"><h1>Rain</h1>{_LONG}<p>{_LONG}<p>It stopped.<table data-main="0"><tr><td><a href="/">Home</a></td><td><a href="/news">News</a></td></tr></table></body></html>""",
+    f"""<html><body data-main="1">{_LONG}<br><br>It stopped.<br><br>{_LONG}</body></html>""",
+    f"""<html><body data-main="1"><center data-main="0"><a href="/">Home</a> | <a href="/news">News</a></center><font size=4>Letters</font><br>{_LONG}<br>{_LONG}<hr></body></html>""",
+    f"""{_HEAD}<body data-main="1"><h2>Wind</h2>{_LONG}<ul><li>The old bridge</li><li>The new bridge</li></ul>{_LONG}<form data-main="0">Search this site</form></body></html>""",
+    f"""<body text=black data-main="1"><div data-main="0">{_NAV}</div>{_LONG}<br><br><img src="bridge.gif"><br>{_LONG}<br><br>Nobody was hurt.""",
+    f"""<i data-main="1">Rain.</i> {_LONG}<br><br>{_LONG}""",
+    """<b data-main="1">It rained</b> in the valley.""",
+    f"""<a href="#text">Skip to the text</a><div class="nav">{_NAV}</div><article data-main="1"><p>{_LONG}</p><p>Snow.</p></article>""",
+    f"""{_HEAD}<body>Please wait.<div class="menu">{_NAV}</div><article data-main="1"><h1>Snow</h1><p>{_LONG}</p></article><footer>Printed in the valley.</footer></body></html>""",
 )

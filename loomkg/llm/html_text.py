@@ -5,7 +5,9 @@ text or not. What an element looks like - its tag, the words in its class, id
 and role, how much text and how many links it holds - speaks for one or the
 other, and an element tends to be what its parent is. Both are learned by
 counting in labelled pages. Messages passed from the leaves to the root and
-back give each element its exact probability under the whole page.
+back give each element its exact probability under the whole page. Text directly
+in the body or in no block at all belongs to the page itself, which then is main
+text or not, too.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ NO_NESTING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 #: Ends a paragraph that is still open.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 #: Elements that an end tag inside them doesn't reach across.
-SCOPES = frozenset("table td th ul ol body html".split())
+SCOPES = frozenset("table td th ul ol".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<(?P<raw>" + "|".join(NOT_TEXT) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|$)"
@@ -66,8 +68,9 @@ class Page:
         def add(text: str) -> None:
             if text:
                 pieces.append(text)
-                self.letters[current] += len(text)
-                self.linked[current] += len(text) * in_link
+                n = len(text.strip())
+                self.letters[current] += n
+                self.linked[current] += n * in_link
 
         for m in _MARKUP.finditer(source):
             add(source[at : m.start()])
@@ -77,10 +80,20 @@ class Page:
                 continue
             if tag in INLINE:
                 in_link = not m["end"] if tag == "a" else in_link
+                if "data-main" in m["rest"] and (main := _MAIN.search(m["rest"])):
+                    self.label[current] = int(main[1])
                 if tag == "br":
                     pieces.append(" ")
                 continue
             flush()
+            if tag in ("html", "body"):  # they are the page itself, whose only other part is the head
+                node = current
+                while node > 0 and self.tag[node] != "head":
+                    node = self.parent[node]
+                current = 0 if node > 0 else current
+                if main := _MAIN.search(m["rest"]):
+                    self.label[0] = int(main[1])
+                continue
             if m["end"]:
                 node = current
                 while node > 0 and self.tag[node] != tag and self.tag[node] not in SCOPES:
@@ -121,6 +134,8 @@ class PageModel:
         for source in pages:
             page = Page(source)
             for node, (label, features) in enumerate(zip(page.label, page.features())):
+                if not node and not page.letters[0]:
+                    continue
                 blocks[label] += 1
                 seen[label].update(features)
                 if node:
@@ -145,7 +160,9 @@ class PageModel:
             p = page.parent[i]
             yes, no = below[p] * up[i], (1 - below[p]) * (1 - up[i])
             below[p] = min(max(yes / (yes + no), 1e-12), 1 - 1e-12)
-        out = [0.0] * n  # the page itself is more than its main text
+        out = [0.0] * n
+        if page.letters[0]:  # without text of its own, the page is more than its main text
+            out[0] = below[0]
         for i in range(1, n):
             p = out[page.parent[i]]
             # What the parent believes without this block's own message.
@@ -168,7 +185,8 @@ def extract_text(pages: DataFrame, labelled: Iterable[str] = LABELLED_PAGES, id_
 
     Character references are decoded, white space within a block is one space,
     blocks are joined by line ends. In ``labelled`` pages, ``data-main="1"``
-    marks main text and ``data-main="0"`` an exception within it.
+    marks main text and ``data-main="0"`` an exception within it; on an inline
+    element, the mark holds for the block that it stands in.
 
     A null or empty page, or one without main text, gives an empty text. Pages
     may be cut off anywhere. Every row gives one row, repeated ones too; other

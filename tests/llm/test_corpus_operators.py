@@ -172,6 +172,18 @@ def test_main_text():
     assert isinstance(model.main_text("<article>" + "<div>" * 5000 + "deep"), str)  # far from the article, it may be anything
 
 
+def test_main_text_outside_of_blocks():
+    """Made-up fragments, plain text and an old page with its text directly in the body."""
+    model = html_text.PageModel(html_examples.LABELLED_PAGES)
+    assert model.main_text("short text") == "short text"
+    assert model.main_text(BASE) == BASE
+    assert model.main_text(f"<b>Tea</b> and <i>milk</i>, {BASE}") == f"Tea and milk, {BASE}"
+    page = f'<html><body><div class="nav"><a href="/">Home</a> <a href="/b">Books</a></div>{BASE}<br><br>{PASSAGE}</body></html>'
+    assert model.main_text(page) == " ".join(f"{BASE} {PASSAGE}".split())
+    article = f'<a href="#a">Skip</a><nav><a href="/">Home</a></nav><article><p>{BASE}</p></article>'
+    assert model.main_text(article) == BASE
+
+
 def test_page_marginals_equal_enumeration():
     """Sum-product against adding up the probability of every labelling of a small page."""
     model = html_text.PageModel(html_examples.LABELLED_PAGES)
