@@ -41,14 +41,15 @@ NOTICES = {
     "you may not use this file except in compliance with the license": "apache",
 }
 
-#: Templates of fewer words are matched by 2-grams and in full, others by 4-grams.
+#: Templates of fewer words must be there in full.
 LONG = 4
-SHORT_GRAM, LONG_GRAM = 2, 4
+#: Words in a k-gram: with 2, a changed word costs a notice no more than two votes.
+GRAM = 2
 
 
-def _grams(words: Column, k: int) -> Column:
+def _grams(words: Column) -> Column:
     """Hashes of the k-grams, one per start; the last k-1 starts are incomplete and match nothing."""
-    return F.transform(words, lambda w, i: F.xxhash64(F.lit(k), w, *[F.get(words, i + j) for j in range(1, k)]))
+    return F.transform(words, lambda w, i: F.xxhash64(w, *[F.get(words, i + j) for j in range(1, GRAM)]))
 
 
 def template_grams(spark: SparkSession, base: dict[str, str], notices: dict[str, str]) -> DataFrame:
@@ -60,11 +61,10 @@ def template_grams(spark: SparkSession, base: dict[str, str], notices: dict[str,
     ]
     templates = computed_once(spark.range(1).select(F.inline(F.array(*rows))), words=F.split("template", " "))
     length = F.size("words")
-    k = F.when(length < LONG, SHORT_GRAM).otherwise(LONG_GRAM)
     return (
         templates.withColumn("length", length)
-        .withColumn("grams", length - k + 1)
-        .select("*", F.posexplode(F.when(length < LONG, _grams(F.col("words"), SHORT_GRAM)).otherwise(_grams(F.col("words"), LONG_GRAM))).alias("at", "gram"))
+        .withColumn("grams", length - GRAM + 1)
+        .select("*", F.posexplode(_grams(F.col("words"))).alias("at", "gram"))
         .where("at < grams")
         .drop("words")
     )
@@ -96,8 +96,7 @@ def license_spans(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
         words=F.filter(F.split(ascii_lower(F.col("text")), NOT_WORD), lambda w: w != ""),
     )
-    grams = words.select("doc_id", F.array(_grams(F.col("words"), SHORT_GRAM), _grams(F.col("words"), LONG_GRAM)).alias("by_length"))
-    places = grams.select("doc_id", F.explode("by_length").alias("grams")).select("doc_id", F.posexplode("grams").alias("word", "gram"))
+    places = words.select("doc_id", F.posexplode(_grams(F.col("words"))).alias("word", "gram"))
     diagonals = cut_lineage(
         places.join(F.broadcast(templates), "gram")
         .groupBy("doc_id", "template", "label", "is_base", "length", "grams", (F.col("word") - F.col("at")).alias("diagonal"))

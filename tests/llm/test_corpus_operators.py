@@ -105,6 +105,8 @@ def test_license_notice_with_changed_words(spark):
     notice = "Permission is hereby granted, free of all charge, to any person obtaining a copy of this software"
     got = license_scan.license_report(spark.createDataFrame([(1, f"{prose(9)} {notice}")], "doc_id int, text string")).first()
     assert got.labels == "mit" and got.n_base == 0 and 0.5 < got.score < 1
+    notice = "you may not use this work except in compliance with the license"  # "file" in the original
+    assert license_scan.license_report(spark.createDataFrame([(1, notice)], "doc_id int, text string")).first().labels == "apache"
 
 
 def test_byte_bpe_equals_tiktoken_and_decodes(docs, none):
