@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomkg.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, line_dedup, near_duplicates, packing, quality_classifier, quality_rules
+from loomkg.llm import byte_bpe, exact_dedup, html_text, language_model, license_scan, line_dedup, minhash, near_duplicates, packing, quality_classifier, quality_rules
 from loomkg.session import read_table, work_path
 
 
@@ -73,3 +73,8 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_text.extract_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents similar texts connect, by word 3-grams, and which one of each component stays."""
+    return minhash.near_duplicate_components(read_table(spark, sf_dir, "documents"))
