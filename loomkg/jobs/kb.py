@@ -351,8 +351,7 @@ WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)
 NUMERIC_ANOMALIES_EXACT_SQL = f"""
 WITH cand AS ({NUMERIC_LITERAL_CANDIDATES_SQL}),
 prof AS ({SUBJECT_TYPE_PROFILES_SQL}),
-u AS (SELECT * FROM prof WHERE s IN (SELECT s FROM cand)),
-sim AS (SELECT a.s AS i, b.s AS j FROM u a JOIN u b
+sim AS (SELECT a.s AS i, b.s AS j FROM prof a JOIN prof b
         ON (len(a.hypernyms) > 0 AND a.hypernyms = b.hypernyms)
         OR len(list_intersect(a.profile, b.profile)) / len(list_distinct(list_concat(a.profile, b.profile))) > 0.6),
 coh AS (SELECT i, list_sort(list(j)) AS members FROM sim GROUP BY i),

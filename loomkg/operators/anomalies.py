@@ -1,8 +1,8 @@
 """Numeric outliers within cohorts of similar subjects.
 
-Subjects with numeric candidate triples and a type profile are grouped into
-cohorts of subjects with similar profiles; each cohort and predicate forms
-a sample, and values outside the interquartile fences are reported.
+Subjects with a type profile are grouped into cohorts of subjects with
+similar profiles, whether they have numbers or not; the numeric candidate
+triples of each cohort and predicate form a sample, and values outside the interquartile fences are reported.
 
 Similarity depends on the profile only, so the work runs over distinct
 profiles: profile pairs come from a join on shared profile elements (hot
@@ -26,10 +26,10 @@ _HASH_RANGE = 1 << 40
 
 
 def profiled_subjects(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(candidates, subjects): numeric candidates, and the subjects that have
-    both candidates and a type profile, with a profile id ``pid``."""
+    """(candidates, subjects): numeric candidates, and all subjects with a type
+    profile, with a profile id ``pid``."""
     cand = TR.numeric_candidates(triples)
-    prof = TR.subject_type_profiles(triples).join(cand.select("s").distinct(), "s")
+    prof = TR.subject_type_profiles(triples)
     groups = global_positions(prof.select("profile", "hypernyms").distinct(), ["profile", "hypernyms"]).withColumnRenamed(
         "_pos", "pid"
     )

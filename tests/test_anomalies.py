@@ -27,3 +27,16 @@ def test_minhash_outliers_are_candidates(spark):
     assert found.filter("cohorts < 1").count() == 0
     maximal = kb.numeric_anomalies_maximal_cohorts(spark, base)
     assert maximal.groupBy("s", "p", "o").count().filter("count > 1").count() == 0
+
+
+def test_subjects_without_numbers_count_as_members(spark):
+    # Ten towns that are alike; the last one has no population, the ninth an absurd one.
+    typed = [(f"<t{i}>", "<http://www.w3.org/1999/02/22-rdf-syntax-ns#type>", "<http://kb.example.org/ontology/Town>") for i in range(10)]
+    values = [
+        (f"<t{i}>", "<http://kb.example.org/ontology/population>", f'"{v}"^^<http://www.w3.org/2001/XMLSchema#integer>')
+        for i, v in enumerate([10, 11, 12, 10, 11, 12, 10, 11, 90000])
+    ]
+    found = AN.exact_cohort_outliers(spark.createDataFrame(typed + values, "s string, p string, o string")).collect()
+    assert [(r.s, r.value, r.cohorts) for r in found] == [("<t8>", 90000.0, 1)]
+    fewer = spark.createDataFrame(typed[:9] + values, "s string, p string, o string")
+    assert AN.exact_cohort_outliers(fewer).collect() == []
