@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loomkg.operators import revisions as RV
-from loomkg.session import read_table, work_path
+from loomkg.session import cut_lineage, read_table, work_path
 from loomkg.sources.sinks import write_table
 
 
@@ -202,10 +202,13 @@ def _vandalism_inputs(spark: SparkSession, base: str):
 
 
 def vandalism_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """The feature table of every distinct revision, written as a table."""
+    """The features of every distinct revision without gaps, written as a table."""
+    from loomkg.operators import vandalism as VD
+    from loomkg.operators.revision_features import without_gaps
+
     features, _ = _vandalism_inputs(spark, base)
     out = work_path(spark, "vandalism_features")
-    write_table(features, out)
+    write_table(without_gaps(cut_lineage(features, "features"), VD.CATEGORICAL), out)
     return spark.read.parquet(out)
 
 

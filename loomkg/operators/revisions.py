@@ -143,12 +143,14 @@ STATEMENT_ACTIONS = ["wbcreateclaim", "wbsetclaim", "wbremoveclaims", "wbsetrefe
 TEXT_ACTIONS = ["wbsetlabel", "wbsetdescription", "wbsetaliases"]
 
 
-def change_features(revs: DataFrame) -> DataFrame:
-    counts = body_counts(revs).select("rev_id", "labels", "claims", "sitelinks")
+def change_features(revs: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
+    """How each revision changes its item. ``bodies`` may bring the size and the
+    counts of each body; they are taken from ``revs`` otherwise."""
+    if bodies is None:
+        bodies = body_counts(revs).join(revs.select("rev_id", F.char_length("body").alias("size")), "rev_id")
     narrow = revs.select(
-        "rev_id", "parent_id", "ts", "contributor_id", "contributor_ip",
-        F.char_length("body").alias("size"), CM.action("comment").alias("action"),
-    ).join(counts, "rev_id")
+        "rev_id", "parent_id", "ts", "contributor_id", "contributor_ip", CM.action("comment").alias("action")
+    ).join(bodies.select("rev_id", "size", "labels", "claims", "sitelinks"), "rev_id")
     j = with_parent(narrow, ["ts", "contributor_id", "contributor_ip", "size", "labels", "claims", "sitelinks"])
     hp = F.col("_has_parent")
     act = F.coalesce(F.col("action"), F.lit(""))
@@ -360,7 +362,7 @@ def tail_label_similarity(revs: DataFrame) -> DataFrame:
         CM.feature_tail("comment").alias("tail"),
         F.element_at(labels, lang)["value"].alias("_label"),
         F.element_at(links, F.concat(lang, F.lit("wiki")))["title"].alias("_title"),
-    )
+    ).dropDuplicates(["rev_id"])
     parent = base.select(F.col("rev_id").alias("_pid"), F.col("tail").alias("_ptail"))
     j = base.join(parent, base["parent_id"] == parent["_pid"], "left")
     return j.select(

@@ -15,23 +15,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomkg.operators import revision_features as RF
 from loomkg.operators import revisions as RV
+from loomkg.session import cut_lineage
 
 CATEGORICAL = ["content_type", "action_class", "continent_code"]
 
 
 def feature_table(revs: DataFrame, meta: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per distinct revision: numeric features (double, nulls kept)
-    and the categorical columns of :data:`CATEGORICAL`. The truth table is
-    only read for the enrichment join; no label column becomes a feature."""
-    r = RV.distinct_revisions(revs)
+    """One row per distinct revision: about a hundred numeric features
+    (double, nulls kept) and the categorical columns of :data:`CATEGORICAL`.
+    The truth table is only read for the enrichment join; no label column
+    becomes a feature. Bodies are measured row by row and never shuffled."""
+    r = cut_lineage(RV.distinct_revisions(revs.drop("body")), "revisions")
+    bodies = cut_lineage(RF.body_measures(revs, RV.body_counts(revs).drop("item_number")), "body-measures")
+    changes = RV.change_features(r, bodies)
     parts = [
         RV.character_features(r),
+        RF.tail_classes(r),
         RV.word_features(r),
-        RV.body_counts(r).drop("item_number"),
-        RV.change_features(r),
+        RF.comment_content(r),
+        bodies,
+        RF.body_changes(r, bodies),
+        changes,
         RV.contributor_features(r, meta).drop("country_code"),
         RV.comment_fields(r).select("rev_id", "action_class"),
+        RV.tail_label_similarity(revs),
         RV.enrich(r, meta, truth).select(
             "rev_id", "contributor_changed", "user_items", "item_revisions", "item_users",
             F.hour("ts").alias("hour"), F.dayofweek("ts").alias("weekday"),
@@ -85,12 +94,14 @@ def pipeline(features: DataFrame, model: str = "forest", seed: int = 7):
         stages.append(StandardScaler(inputCol="raw", outputCol="features"))
     else:
         stages[-1].setOutputCol("features")
+    # Trees need a bin for each category, and one for those not seen in training.
+    bins = max(64, 2 + max(features.agg(*(F.count_distinct(c) for c in CATEGORICAL)).first()))
     if model == "forest":
-        clf = RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed, maxBins=64)
+        clf = RandomForestClassifier(numTrees=100, maxDepth=8, seed=seed, maxBins=bins)
     elif model == "tree":
-        clf = DecisionTreeClassifier(maxDepth=6, seed=seed, maxBins=64)
+        clf = DecisionTreeClassifier(maxDepth=6, seed=seed, maxBins=bins)
     elif model == "boosted":
-        clf = GBTClassifier(maxIter=40, maxDepth=4, seed=seed, maxBins=64)
+        clf = GBTClassifier(maxIter=40, maxDepth=4, seed=seed, maxBins=bins)
     elif model == "logistic":
         clf = LogisticRegression(maxIter=100, regParam=0.01)
     elif model == "perceptron":
