@@ -100,16 +100,27 @@ def classify_quality(
     and are scored as such; a document without id is scored but never learned
     from. Without any labels every score is 0.5. Other columns are ignored.
     """
-    statistics = document_statistics(docs, id_col, text_col)
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"))
-    classes = fit_discriminants(statistics.where(~held_out(F.col("doc_id"))).join(known, "doc_id"), "label")
-    return statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(classes).alias("score")).withColumn(
+    return _scored(document_statistics(docs, id_col, text_col), known, threshold).select("doc_id", "held_out", "score", "predicted")
+
+
+def _scored(statistics: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    learned = statistics.select("doc_id", *STATISTICS).where(~held_out(F.col("doc_id"))).join(known, "doc_id")
+    classes = fit_discriminants(learned, "label")
+    return statistics.withColumn("held_out", held_out(F.col("doc_id"))).withColumn("score", quality_score(classes)).withColumn(
         "predicted", (F.col("score") >= threshold).cast("int")
     )
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents predicted to be of quality 1, with all their columns."""
-    good = classify_quality(docs, labels, id_col=id_col, text_col=text_col, **options).where("predicted = 1")
-    good = good.select(F.col("doc_id").alias("good_id"))
-    return docs.join(good, docs[id_col].eqNullSafe(good["good_id"]), "left_semi")
+def keep_good_documents(
+    docs: DataFrame, labels: DataFrame, label_col: str = "quality", threshold: float = 0.3,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> DataFrame:
+    """The documents predicted to be of quality 1, with all their columns.
+
+    Each document is written once beside its statistics and filtered there, so no text is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    statistics = document_statistics(rows, "row", "text").withColumnRenamed("doc_id", "row")
+    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"))
+    return _scored(statistics.withColumn("doc_id", F.col("row")[id_col]), known, threshold).where("predicted = 1").select("row.*")

@@ -171,6 +171,9 @@ def judge_quality(
 
 
 def keep_fit_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    kept = judge_quality(docs, id_col=id_col, text_col=text_col, **options).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Each document is written once beside its measures and filtered there, so no text is shuffled.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return judge_quality(rows, id_col="row", text_col="text", **options).where("kept").select("doc_id.*")
