@@ -56,6 +56,15 @@ def kb_merge_incoming(spark: SparkSession, base: str) -> DataFrame:
     return result
 
 
+def load_ntriples_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of dump files as one set of triples; invalid lines are written as a table beside it."""
+    triples, invalid = NT.folder_triples(spark, folder)
+    out = work_path(spark, "ntriples_folder")
+    write_table(triples, f"{out}/triples")
+    write_table(invalid, f"{out}/invalid")
+    return spark.read.parquet(f"{out}/triples")
+
+
 def kb_ntriples_export(spark: SparkSession, base: str) -> DataFrame:
     """Write the distinct triples as N-Triples text files; return the lines."""
     facts = TR.distinct_triples(_kb(spark, base))

@@ -68,19 +68,32 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, Da
 
 
 def read_ntriples_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read N-Triples files (a file, a glob or a folder) as numbered lines.
+    """Read a folder of N-Triples files, and the folders in it, as numbered lines.
 
-    Files named ``*SUCCESS*`` or ending in ``.crc`` are skipped. ``line_no``
-    is unique across the input (partition-local ids, no shuffle).
+    The files that writers leave beside their output, ``_SUCCESS`` and those
+    ending in ``.crc``, are skipped by their own name; folders may have any.
+    ``file_name`` is the place of a file within the folder. ``line_no`` is
+    unique across the input (partition-local ids, no shuffle).
     """
+    folder = f"/{path.rstrip('/').rsplit('/', 1)[-1]}/"
+    place = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     raw = (
         spark.read.option("recursiveFileLookup", "true")
         .text(path)
-        .withColumn("file_name", F.input_file_name())
-        .filter(~F.col("file_name").contains("SUCCESS") & ~F.col("file_name").endswith(".crc"))
-    )
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_no"),
-        "file_name",
-        F.col("value").alias("line"),
+        .filter((F.col("_metadata.file_name") != "_SUCCESS") & ~F.col("_metadata.file_name").endswith(".crc"))
+        .select(F.substr(place, F.instr(place, F.lit(folder)) + len(folder)).alias("file_name"), F.col("value").alias("line"))
     )
+    return raw.select(F.monotonically_increasing_id().alias("line_no"), "file_name", "line")
+
+
+def folder_triples(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct triples of a folder of dump files, and the invalid lines.
+
+    A blank node label means a node of its file only. So triples with one have
+    their ``file``; all others have none and are one across files. ``lines``
+    counts the valid lines that hold a triple.
+    """
+    good, bad = split_terms(read_ntriples_text(spark, path))
+    local = F.col("s").startswith("_:") | F.col("o").startswith("_:")
+    counted = good.groupBy("s", "p", "o", F.when(local, F.col("file_name")).alias("file")).agg(F.count(F.lit(1)).alias("lines"))
+    return counted, bad.select("file_name", "line")
