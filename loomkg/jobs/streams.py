@@ -42,7 +42,7 @@ def predicate_stats_stream(spark: SparkSession, base: str, out: str | None = Non
 
 def item_hourly_edits(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "hourly_stream")
-    revs = ST.file_stream(spark, _src(base, "revisions"), files_per_batch=1)
+    revs = ST.file_stream(spark, _src(base, "revisions"))
     ST.run_hourly_item_edits(revs, f"{out}/edits", f"{out}/_checkpoint")
     return ST.current_table(spark, f"{out}/edits", ["item_id", "window_start"])
 
@@ -64,7 +64,7 @@ def revision_stream_scoring(spark: SparkSession, base: str, out: str | None = No
     train = VD.labelled(VD.feature_table(revs, meta, truth), truth).filter(F.pmod("rev_id", F.lit(5)) != 0)
     VD.fit(train).save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
-    stream = ST.file_stream(spark, _src(base, "revisions"), files_per_batch=1)
+    stream = ST.file_stream(spark, _src(base, "revisions"))
     SC.run_scoring(model, stream, revs, meta, truth, f"{out}/scores", f"{out}/_checkpoint")
     scores = spark.read.option("basePath", f"{out}/scores").parquet(f"{out}/scores/batch=*")
     return scores.groupBy("rev_id").agg(F.max_by("score", "_batch").alias("score"))

@@ -82,6 +82,21 @@ def test_hourly_edits_restart(spark, base, tmp_path):
     assert table_rows(got) == table_rows(want)
 
 
+@pytest.mark.parametrize(
+    "job,table,key,log",
+    [
+        (streams.item_hourly_edits, "revisions", ["item_id", "window_start"], "_checkpoint"),
+    ],
+    ids=lambda x: getattr(x, "__name__", None),
+)
+def test_small_files_share_a_batch(spark, base, tmp_path, job, table, key, log):
+    parts = _split(os.path.join(base, f"{table}.parquet"), str(tmp_path / f"{table}.parquet"), 4)
+    _deliver(parts, range(4))
+    got = job(spark, str(tmp_path), str(tmp_path / "out")).select(*key)
+    assert got.count() == got.distinct().count() == job(spark, base).count()
+    assert [f for f in os.listdir(tmp_path / "out" / log / "commits") if f.isdigit()] == ["0"]
+
+
 def test_ntriples_stream_matches_batch(spark, base):
     got = streams.ntriples_stream_ingest(spark, base).toPandas()
     want = kb.ntriples_load(spark, base).toPandas()
