@@ -21,7 +21,7 @@ def _src(base: str, name: str) -> str:
 
 def ntriples_stream_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "nt_stream")
-    lines = ST.file_stream(spark, _src(base, "nt_lines"), files_per_batch=1)
+    lines = ST.file_stream(spark, _src(base, "nt_lines"))
     ST.ingest_ntriples(lines, f"{out}/triples", f"{out}/quarantine", f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/triples")
 

@@ -86,6 +86,7 @@ def test_hourly_edits_restart(spark, base, tmp_path):
     "job,table,key,log",
     [
         (streams.item_hourly_edits, "revisions", ["item_id", "window_start"], "_checkpoint"),
+        (streams.ntriples_stream_ingest, "nt_lines", ["line_no"], "_checkpoint/parsed"),
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
