@@ -35,7 +35,7 @@ def revision_stream_ingest(spark: SparkSession, base: str, out: str | None = Non
 
 def predicate_stats_stream(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "predicate_stream")
-    triples = ST.file_stream(spark, _src(base, "kb_triples"), files_per_batch=1)
+    triples = ST.file_stream(spark, _src(base, "kb_triples"))
     ST.run_predicate_stats(triples, f"{out}/stats", f"{out}/_checkpoint")
     return ST.predicate_stats_table(spark, f"{out}/stats")
 

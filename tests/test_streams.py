@@ -87,6 +87,7 @@ def test_hourly_edits_restart(spark, base, tmp_path):
     [
         (streams.item_hourly_edits, "revisions", ["item_id", "window_start"], "_checkpoint"),
         (streams.ntriples_stream_ingest, "nt_lines", ["line_no"], "_checkpoint/parsed"),
+        (streams.predicate_stats_stream, "kb_triples", ["p"], "_checkpoint"),
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
@@ -98,6 +99,16 @@ def test_small_files_share_a_batch(spark, base, tmp_path, job, table, key, log):
     assert [f for f in os.listdir(tmp_path / "out" / log / "commits") if f.isdigit()] == ["0"]
 
 
+def test_replayed_batch_counts_once(spark, tmp_path):
+    # made-up facts; the second batch is delivered again after a stop
+    first = spark.createDataFrame([("a", "p", "x"), ("a", "p", "y"), ("b", "q", "x")], "s string, p string, o string")
+    second = spark.createDataFrame([("a", "p", "x"), ("c", "p", "y"), ("c", "p", "y")], "s string, p string, o string")
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        ST.count_new_facts(batch, batch_id, str(tmp_path))
+    got = ST.predicate_stats_table(spark, str(tmp_path)).select("p", "facts", "subjects", "objects")
+    assert sorted(map(tuple, got.collect())) == [("p", 3, 2, 2), ("q", 1, 1, 1)]
+
+
 def test_ntriples_stream_matches_batch(spark, base):
     got = streams.ntriples_stream_ingest(spark, base).toPandas()
     want = kb.ntriples_load(spark, base).toPandas()
