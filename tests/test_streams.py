@@ -88,6 +88,7 @@ def test_hourly_edits_restart(spark, base, tmp_path):
         (streams.item_hourly_edits, "revisions", ["item_id", "window_start"], "_checkpoint"),
         (streams.ntriples_stream_ingest, "nt_lines", ["line_no"], "_checkpoint/parsed"),
         (streams.predicate_stats_stream, "kb_triples", ["p"], "_checkpoint"),
+        (streams.revision_stream_ingest, "revisions", ["rev_id"], "_checkpoint"),
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
