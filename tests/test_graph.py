@@ -149,3 +149,17 @@ def test_silhouette_bounds(spark):
     assert all(-1.0 <= r.silhouette <= 1.0 for r in rows)
     nodes = [r.node for r in rows]
     assert len(nodes) == len(set(nodes))
+
+
+def test_silhouette_compares_neighbourhoods_by_numbers(spark, monkeypatch):
+    """Names of nodes are long, and each comparison moves several of them."""
+    types = []
+    compare = jobs.G.closed_jaccard
+
+    def watched(edges):
+        types.extend(t for _, t in edges.dtypes)
+        return compare(edges)
+
+    monkeypatch.setattr(jobs.G, "closed_jaccard", watched)
+    jobs.graph_silhouette(spark, f"{data_root()}/sf0.001")
+    assert types == ["bigint", "bigint"]
