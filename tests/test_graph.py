@@ -151,7 +151,7 @@ def test_silhouette_bounds(spark):
     assert len(nodes) == len(set(nodes))
 
 
-def test_silhouette_compares_neighbourhoods_by_numbers(spark, monkeypatch):
+def test_silhouette_compares_neighbourhoods_by_numbers(spark, monkeypatch, tmp_path):
     """Names of nodes are long, and each comparison moves several of them."""
     types = []
     compare = jobs.G.closed_jaccard
@@ -161,5 +161,8 @@ def test_silhouette_compares_neighbourhoods_by_numbers(spark, monkeypatch):
         return compare(edges)
 
     monkeypatch.setattr(jobs.G, "closed_jaccard", watched)
-    jobs.graph_silhouette(spark, f"{data_root()}/sf0.001")
+    rows = [("a", FOLLOWS, "b"), ("b", FOLLOWS, "c"), ("c", FOLLOWS, "a"), ("d", FOLLOWS, "e")]
+    spark.createDataFrame(rows, "s string, p string, o string").write.parquet(f"{tmp_path}/kb_triples.parquet")
+    found = jobs.graph_silhouette(spark, str(tmp_path)).collect()
+    assert sorted((r.node, r.silhouette) for r in found) == [(n, 1.0) for n in "abcde"]
     assert types == ["bigint", "bigint"]
