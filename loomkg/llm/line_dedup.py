@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from loomkg.llm.batches import by_size
 from loomkg.llm.text import free_name, whole_text
+from loomkg.plans.marks import split_by_marks
 from loomkg.session import cut_lineage
 
 MIN_WORDS = 50
@@ -154,6 +155,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
         .select(F.struct(*DOC).alias("of"), "gone")
     )
     gone = cut_lineage(gone, "removed-lines")
+    # Most documents lose nothing: their texts stay where they are.
+    docs, whole = split_by_marks(docs, F.xxhash64(id_col, _version(F.col(text_col))), gone.select(F.xxhash64("of.doc_id", "of.version")))
     lines, removed, bounds = free_name(docs, "lines"), free_name(docs, "gone"), free_name(docs, "bounds")
     joined = docs.join(
         gone.withColumnRenamed("gone", removed),
@@ -170,4 +173,4 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
         lambda end, i: F.slice(F.col(lines), F.get(F.col(bounds), i) + 2, end - F.get(F.col(bounds), i) - 1),
     )
     left = once.withColumn(text_col, F.when(touched, F.array_join(F.flatten(slices), "\n")).otherwise(F.col(text_col)))
-    return left.where(~touched | F.col(text_col).rlike(WORD)).select(*docs.columns)
+    return left.where(~touched | F.col(text_col).rlike(WORD)).select(*docs.columns).union(whole)

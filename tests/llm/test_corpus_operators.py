@@ -123,6 +123,22 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, none):
     assert {r.doc_id: r.ids for r in byte_bpe.encode_texts(table, ranks).collect()} == {i: known.encode_ordinary(t) for i, t in enumerate(spaced)}
 
 
+def test_texts_that_lose_nothing_are_not_shuffled(spark, tmp_path):
+    passage = "\n".join(prose(20) for _ in range(4))
+    rows = [(i, f"{prose(20)}\n{passage}" if i < 2 else prose(2000)) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "docs"))
+    table = spark.read.parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = line_dedup.remove_repeated_lines(table)
+        assert left.count() == 200 and left.where("doc_id = 1").first().text == rows[1][1].split("\n")[0]
+        whole = left._jdf.queryExecution().optimizedPlan().children().apply(1).toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "strategy=broadcast" in whole and "removed" not in whole
+
+
 def test_repeated_passages_go_from_later_documents(docs, none):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got[8].text == TEXTS[8]
