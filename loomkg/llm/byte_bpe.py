@@ -1,15 +1,19 @@
 """Byte-level BPE: texts to token ids and back.
 
-Encoding replays the merges over all distinct words of a batch at once. An
-inverted index leads from each rank to the places where a pair of that rank
-stands; the lowest rank is applied at all its places, and only the pairs next
-to a merged one are looked up again. Pieces of text met before are taken from a cache.
+Encoding replays the merges over all distinct words of a batch at once. Words
+of common length are rows of a matrix, and each step merges the lowest-ranked
+pair of every row. For longer words an inverted index leads from each rank to the
+places where a pair of that rank stands; the lowest rank is applied at all its
+places. Both look up again only the pairs next to a merged one. Pieces of text met
+before are taken from a cache.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import sys
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -28,6 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CROWDED_BLANK = r" \s|\s |\x00"
 #: Pieces of text a task remembers; when there are more, only those of the current batch stay.
 CACHED_PIECES = 500_000
+#: Longest words, in bytes, that share a matrix; words beyond the last are merged by index.
+WIDTHS = (6, 10, 16, 32)
+#: Rank of a pair that is no token.
+NEVER = np.iinfo(np.int32).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,6 +104,72 @@ def merge_words(words: Iterable[bytes], ranks: dict[bytes, int]) -> dict[bytes,
     return done
 
 
+class Pairs:
+    """Rank of the token that two tokens make, looked up for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.none = max(ranks.values()) + 1
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        halves = [
+            (left * (self.none + 1) + right, rank)
+            for token, rank in ranks.items()
+            for i in range(1, len(token))
+            if (left := ranks.get(token[:i])) is not None and (right := ranks.get(token[i:])) is not None
+        ]
+        keys, values = np.array(sorted(halves), np.int64).reshape(-1, 2).T
+        self.keys, self.values = np.append(keys, np.iinfo(np.int64).max), np.append(values, NEVER).astype(np.int32)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * (self.none + 1) + right
+        at = np.searchsorted(self.keys, wanted)
+        return np.where(self.keys[at] == wanted, self.values[at], np.int32(NEVER))
+
+
+def merge_short_words(words: list[bytes], width: int, pairs: Pairs) -> list[bytes]:
+    """Token ids of words of up to ``width`` bytes, each as the bytes of 32-bit numbers.
+
+    Every step merges one pair in each word that has any: the lowest-ranked, the leftmost of equals.
+    """
+    n, row = len(words), width + 2  # a place without a token at either end
+    size = np.fromiter(map(len, words), np.int64, n)
+    letters = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), np.uint8).reshape(n, width)
+    token = np.full((n, row), pairs.none, np.int64)
+    token[:, 1:-1] = np.where(np.arange(width) < size[:, None], pairs.single[letters], pairs.none)
+    rank = np.full((n, row), NEVER, np.int32)
+    rank[:, :-1] = pairs(token[:, :-1], token[:, 1:])
+    place = np.arange(n * row)
+    left, right = place - 1, place + 1
+    first, flat, ranked = place[::row], token.reshape(-1), rank.reshape(-1)
+    gone = np.zeros(n * row, bool)
+    while len(first):
+        at = first + rank.argmin(1) if len(first) == n else first + rank[first // row].argmin(1)
+        lowest = ranked[at]
+        some = lowest < NEVER
+        first, at, lowest = first[some], at[some], lowest[some].astype(np.int64)
+        taken, before = right[at], left[at]
+        after = right[taken]
+        flat[at], gone[taken], ranked[taken] = lowest, True, NEVER
+        right[at], left[after] = after, at
+        ranked[at], ranked[before] = pairs(lowest, flat[after]), pairs(flat[before], lowest)
+    kept = ~gone.reshape(n, row) & (token != pairs.none)
+    ids = token[kept].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(kept.sum(1))).tolist()
+    return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def word_ids(words: Iterable[bytes], ranks: dict[bytes, int], pairs: Pairs) -> dict[bytes, bytes]:
+    """Token ids of each word as the bytes of 32-bit numbers."""
+    by_width = defaultdict(list)
+    for w in words:
+        by_width[0 if w in ranks else bisect_left(WIDTHS, len(w)) + 1].append(w)
+    whole, longer = by_width.pop(0, []), by_width.pop(len(WIDTHS) + 1, [])
+    ids = {w: np.array(own, np.int32).tobytes() for w, own in merge_words(longer, ranks).items()}
+    ids.update((w, ranks[w].to_bytes(4, sys.byteorder)) for w in whole)
+    for k, some in by_width.items():
+        ids.update(zip(some, merge_short_words(some, WIDTHS[k - 1], pairs)))
+    return ids
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every document: ``doc_id, ids`` (array of int).
 
@@ -104,7 +178,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     must hold all 256 single bytes. Every input row gives one row; other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, Pairs(ranks)))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.ArrayType(T.IntegerType(), False))])
 
@@ -112,7 +186,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
         import regex
 
         split, crowded = regex.compile(SPLIT_PATTERN).findall, regex.compile(CROWDED_BLANK).search
-        ranks, cache = shared.value, {}
+        (ranks, pairs), cache = shared.value, {}
 
         def pieces(text: str) -> list[str]:
             """Parts that are cut into words on their own: a single blank always begins a word."""
@@ -125,8 +199,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
             if len(cache) + len(new) > CACHED_PIECES:
                 cache = {piece: cache[piece] for piece in used.difference(new)}
             words = {piece: [w.encode() for w in split(piece)] for piece in new}
-            merged = merge_words(list(set().union(*words.values())), ranks)
-            cache.update((piece, np.array([i for w in own for i in merged[w]], np.int32).tobytes()) for piece, own in words.items())
+            merged = word_ids(set().union(*words.values()), ranks, pairs)
+            cache.update((piece, b"".join([merged[w] for w in own])) for piece, own in words.items())
             ids = [b"".join(map(cache.__getitem__, parts)) for parts in texts]
             offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), np.int32))

@@ -123,6 +123,15 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, none):
     assert {r.doc_id: r.ids for r in byte_bpe.encode_texts(table, ranks).collect()} == {i: known.encode_ordinary(t) for i, t in enumerate(spaced)}
 
 
+def test_short_words_are_merged_like_long_ones():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rng = random.Random(5)
+    words = {bytes(rng.choices(b"aabest \xc3\xa9.", k=rng.randint(1, 40))) for _ in range(3000)} | {bytes(rng.choices(range(256), k=9)) for _ in range(500)}
+    known = byte_bpe.merge_words(words, ranks)
+    got = byte_bpe.word_ids(words, ranks, byte_bpe.Pairs(ranks))
+    assert {w: np.frombuffer(ids, np.int32).tolist() for w, ids in got.items()} == known
+
+
 def test_texts_that_lose_nothing_are_not_shuffled(spark, tmp_path):
     passage = "\n".join(prose(20) for _ in range(4))
     rows = [(i, f"{prose(20)}\n{passage}" if i < 2 else prose(2000)) for i in range(200)]
