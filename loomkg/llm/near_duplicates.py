@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from loomkg.llm.batches import by_size
 from loomkg.operators.graph import connected_components
+from loomkg.plans.marks import split_by_marks
 from loomkg.session import cut_lineage
 
 WORDS = 5
@@ -189,17 +190,21 @@ def _in_order(rows: DataFrame, key: str, work: Callable, schema: str) -> DataFra
 
 
 def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the links ``a, b`` in each batch, those that are enough to connect what all of them do."""
+    """For the links ``a, b`` in each batch: every node with the smallest one that they connect it to."""
     for batch in batches:
-        ends = np.unique(np.stack([c.to_numpy() for c in batch.columns]), return_inverse=True)[1].reshape(2, -1)
-        place = {pair: i for i, pair in enumerate(zip(*ends.tolist()))}
-        used = _forest(int(ends.max(initial=-1)) + 1, iter(place))[1]
-        yield batch.take(pa.array([place[pair] for pair in used], pa.int64()))
+        nodes, ends = np.unique(np.stack([c.to_numpy() for c in batch.columns]), return_inverse=True)
+        root = np.array(_forest(len(nodes), zip(*ends.reshape(2, -1).tolist()))[0], np.int64)
+        linked = np.flatnonzero(root != np.arange(len(nodes)))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[root[linked]]), pa.array(nodes[linked])], names=["a", "b"])
 
 
 def connecting_links(links: DataFrame) -> DataFrame:
-    """Fewer links with the same connected groups: a node linked to many others of a group needs one of these links."""
-    return _in_order(links, "b", _needed, "a bigint, b bigint")
+    """Fewer links with the same connected groups.
+
+    A large group has many nodes that are linked to most others. Batches of its
+    links come to the same smallest node, so such a node keeps one link, not one for each batch.
+    """
+    return _in_order(links, "b", _needed, "a bigint, b bigint").distinct()
 
 
 def candidate_links(sets: DataFrame, recall: float = RECALL) -> DataFrame:
@@ -313,9 +318,9 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL, id_col: str = "doc_
 
 def _exact_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Compare the 5-grams of all members of a component, each pair of sets once."""
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).join(
-        members.select("doc_id", "id", "component", "blocks", "copies"), "doc_id"
-    )
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    compared, _ = split_by_marks(texts, F.xxhash64("doc_id"), members.select(F.xxhash64("doc_id")))
+    texts = compared.join(members.select("doc_id", "id", "component", "blocks", "copies"), "doc_id")
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -338,6 +343,9 @@ def _exact_links(docs: DataFrame, members: DataFrame, id_col: str, text_col: str
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents, with all their columns, without those that resemble the one naming their class."""
-    kept = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+    named = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
+    names_class = F.bool_or(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    dropped = cut_lineage(named.groupBy(F.col("doc_id").alias("dropped_id")).agg(names_class.alias("kept")).where("not kept").drop("kept"), "dropped")
+    # Few documents are dropped: the texts of all others stay where they are.
+    unclear, kept = split_by_marks(docs, F.xxhash64(id_col), dropped.select(F.xxhash64("dropped_id")))
+    return unclear.join(dropped, unclear[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti").union(kept)

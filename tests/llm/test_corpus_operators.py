@@ -132,6 +132,14 @@ def test_short_words_are_merged_like_long_ones():
     assert {w: np.frombuffer(ids, np.int32).tolist() for w, ids in got.items()} == known
 
 
+def test_links_of_a_large_group_are_as_many_as_its_nodes(spark):
+    """Each of 2,000 nodes is linked to 40 others, which batches of links must not keep one by one."""
+    links = spark.range(2000).selectExpr("explode(sequence(0L, 39L)) as a", "id + 40 as b")
+    got = near_duplicates.connecting_links(links.repartition(16))
+    assert got.count() == 2039
+    assert near_duplicates.connected_components(got).select("component", "size").distinct().collect() == [(0, 2040)]
+
+
 def test_texts_that_lose_nothing_are_not_shuffled(spark, tmp_path):
     passage = "\n".join(prose(20) for _ in range(4))
     rows = [(i, f"{prose(20)}\n{passage}" if i < 2 else prose(2000)) for i in range(200)]
