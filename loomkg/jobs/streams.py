@@ -54,7 +54,7 @@ def revision_stream_scoring(spark: SparkSession, base: str, out: str | None = No
     from pyspark.sql import functions as F
 
     from loomkg.operators import vandalism as VD
-    from loomkg.session import read_table
+    from loomkg.session import cut_lineage, read_table
     from loomkg.streaming import scoring as SC
 
     out = out or work_path(spark, "revision_scoring")
@@ -62,7 +62,8 @@ def revision_stream_scoring(spark: SparkSession, base: str, out: str | None = No
     meta = read_table(spark, base, "revision_meta")
     truth = read_table(spark, base, "revision_truth")
     train = VD.labelled(VD.feature_table(revs, meta, truth), truth).filter(F.pmod("rev_id", F.lit(5)) != 0)
-    VD.fit(train).save(f"{out}/model")
+    # Training reads its table many times over.
+    VD.fit(cut_lineage(train, "training-revisions")).save(f"{out}/model")
     model = PipelineModel.load(f"{out}/model")
     stream = ST.file_stream(spark, _src(base, "revisions"))
     SC.run_scoring(model, stream, revs, meta, truth, f"{out}/scores", f"{out}/_checkpoint")

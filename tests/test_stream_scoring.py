@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from loomkg.jobs import streams
 from loomkg.operators import vandalism as VD
 from loomkg.streaming import ingest as ST
 from loomkg.streaming import scoring as SC
@@ -34,3 +35,18 @@ def test_stream_scores_match_batch(spark, tmp_path):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_training_reads_a_written_table(spark, monkeypatch):
+    """Training goes over its rows many times; their features are computed once."""
+
+    class Seen(Exception):
+        pass
+
+    def fit(train):
+        assert "Join" not in train._jdf.queryExecution().optimizedPlan().toString()
+        raise Seen
+
+    monkeypatch.setattr(VD, "fit", fit)
+    with pytest.raises(Seen):
+        streams.revision_stream_scoring(spark, os.path.join(data_root(), "sf0.001"))
